@@ -202,3 +202,9 @@ def ranked_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_breakdown_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten words per 900 s window every 15 s, with nested breakdowns."""
     return TR.trend_breakdown_windows(trend_post_rows(spark, data_dir))
+
+
+def approx_top_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About ten top words per 900 s window every 15 s, from bounded summaries."""
+    from murmur.operators.heavy_hitters import approx_top_words
+    return approx_top_words(TR.post_word_weights(trend_post_rows(spark, data_dir)))
