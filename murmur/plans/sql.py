@@ -56,7 +56,31 @@ WHERE text IS NOT NULL AND length(text) > 0 AND coordinates IS NOT NULL
   AND coordinates.lon BETWEEN -180 AND 180 AND coordinates.lat BETWEEN -90 AND 90
 """
 
+#: Statuses per non-empty 5 s arrival batch and the running total.
+RUNNING_POST_TOTAL_SQL = """
+WITH b AS (
+  SELECT epoch_us(ingested_at) - (epoch_us(ingested_at) % 5000000) AS bs, count(*) AS posts
+  FROM statuses GROUP BY 1
+)
+SELECT make_timestamp(bs) AS batch_start, posts,
+       CAST(sum(posts) OVER (ORDER BY bs) AS BIGINT) AS total
+FROM b
+"""
+
+#: The batches processed until the running total first exceeds 60,000.
+BOUNDED_COLLECTION_SQL = """
+WITH b AS (
+  SELECT epoch_us(ingested_at) - (epoch_us(ingested_at) % 5000000) AS bs, count(*) AS posts
+  FROM statuses GROUP BY 1
+), t AS (
+  SELECT bs, posts, CAST(sum(posts) OVER (ORDER BY bs) AS BIGINT) AS total FROM b
+)
+SELECT make_timestamp(bs) AS batch_start, posts, total FROM t WHERE total - posts <= 60000
+"""
+
 ORACLE_SQL = {
+    "running_post_total": RUNNING_POST_TOTAL_SQL,
+    "bounded_collection": BOUNDED_COLLECTION_SQL,
     "window_post_counts": WINDOW_POST_COUNTS_SQL,
     "offset_range_slice": OFFSET_RANGE_SLICE_SQL,
     "resolve_retweets": RESOLVE_RETWEETS_SQL,

@@ -7,10 +7,12 @@ import os
 import duckdb
 import pytest
 
-from murmur.plans import sentiment, trends
+from murmur.plans import arrivals, sentiment, trends
 from murmur.plans.sql import ORACLE_SQL
 
 JOBS = {
+    "running_post_total": arrivals.running_post_total,
+    "bounded_collection": arrivals.bounded_collection,
     "window_post_counts": sentiment.window_post_counts,
     "offset_range_slice": sentiment.offset_range_slice,
     "resolve_retweets": trends.resolve_retweets,
