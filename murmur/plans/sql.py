@@ -1,4 +1,4 @@
-"""Reference SQL for the reports that plain SQL can state.
+"""SQL statements of the expected results, for the reports that plain SQL can state.
 
 Each statement reads the post tables as views named after them and returns
 the report's columns.  The test suite runs them in DuckDB and compares the

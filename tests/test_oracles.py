@@ -1,4 +1,4 @@
-"""Compare jobs with their reference SQL run in DuckDB over the same tables."""
+"""Compare jobs with SQL statements of their results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
