@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact_dedup, mixing, token_files
+from murmur.llm import exact_dedup, language, mixing, token_files, warc
 from murmur.llm.storage import new_folder
 
 
@@ -32,3 +32,19 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and read the records back."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    model = language.fit(docs.where(~language.held_out(F.col("doc_id"))))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
