@@ -122,15 +122,18 @@ class _Classifier:
         self.model = model
 
     def __call__(self, windows: np.ndarray) -> np.ndarray:
+        """Language probabilities of each window; positions come first, which keeps filters together."""
+        look_up = lambda table, at: np.take(table, at, axis=0, mode="clip")
         result = np.empty((len(windows), len(self.model.languages)), np.float32)
-        for start in range(0, len(windows), 128):
-            x = windows[start:start + 128].astype(np.int32)
-            p = x[:, :-1] << 8 | x[:, 1:]
-            pooled = np.concatenate([
-                self.two[p].max(axis=1), (self.three[p[:, :-1]] + self.last[x[:, 2:]]).max(axis=1),
-                (self.four[p[:, :-2]] + self.end[p[:, 2:]]).max(axis=1)], axis=1)
+        for start in range(0, len(windows), 32):
+            x = windows[start:start + 32].T.astype(np.intp)
+            p = x[:-1] << 8 | x[1:]
+            three, four = look_up(self.three, p[:-1]), look_up(self.four, p[:-2])
+            three += look_up(self.last, x[2:])
+            four += look_up(self.end, p[2:])
+            pooled = np.concatenate([look_up(self.two, p).max(axis=0), three.max(axis=0), four.max(axis=0)], axis=1)
             relu = np.maximum(pooled + self.model.bias, 0)
-            result[start:start + 128] = _softmax(relu @ self.model.dense + self.model.offset)
+            result[start:start + 32] = _softmax(relu @ self.model.dense + self.model.offset)
         return result
 
 
