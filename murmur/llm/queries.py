@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact_dedup, language, mixing, token_files, warc
+from murmur.llm import exact_dedup, jaccard_join, language, mixing, token_files, warc
 from murmur.llm.storage import new_folder
 
 
@@ -48,3 +48,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its shingle count and its group of near duplicates."""
+    return jaccard_join.link_documents(_documents(spark, data_dir))
