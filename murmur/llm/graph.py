@@ -11,18 +11,20 @@ from murmur.llm.storage import saved
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from every node of ``edges`` (a, b): rows (node, component).
 
-    In each round every node merges into the neighbour that comes first in a
-    fresh random order, which shrinks long chains as fast as stars.  A node's
-    neighbours are only ever reduced to a minimum, never gathered.
+    In each round every node merges into the neighbour with the most neighbours,
+    or stays if it has more itself.  Ties are broken at random, afresh in each
+    round, so chains shrink as fast as stars.  A node's neighbours are only ever
+    reduced to a minimum, never gathered.
     """
     edges = saved(edges.where("a <> b").distinct(), "edges")
     labels, turn = None, 0
     while not edges.isEmpty():
-        place = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("at"), F.col(c).alias("to"))
-        both = edges.select("a", place("b").alias("next")).unionByName(
-            edges.select(F.col("b").alias("a"), place("a").alias("next")))
-        parents = saved(both.groupBy("a").agg(F.min("next").alias("next")).select(
-            F.col("a").alias("node"), F.least("next", place("a"))["to"].alias("parent")), "parents")
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        places = both.groupBy("a").agg(F.count(F.lit(1)).alias("n")).select(
+            "a", F.struct(-F.col("n"), F.xxhash64(F.lit(turn), "a"), F.col("a").alias("to")).alias("place"))
+        nearest = both.join(places.select(F.col("a").alias("b"), "place"), "b").select("a", "place")
+        parents = saved(nearest.unionByName(places).groupBy("a").agg(F.min("place")["to"].alias("parent"))
+                        .withColumnRenamed("a", "node"), "parents")
         if labels is None:
             labels = parents.withColumnRenamed("parent", "root")
         else:

@@ -1,18 +1,20 @@
 """Near-duplicate documents: a self-join of shingle sets by Jaccard similarity.
 
 Two sets with similarity of at least 80 % share one of the first fifth of
-their shingles under any order that is the same for all sets.  Candidates must
-pass this filter under several orders before their whole sets are compared:
+their shingles under any order that is the same for all sets, and a tenth of
+their shingles among the first three tenths.  Candidates must pass these
+filters under several orders before their whole sets are compared:
 
 1. Summarise every set.  Equal sets are represented by one document.
 2. Count common shingles.  All orders put these last, so that passages which
    many documents share do not make candidates.  Any counts give right
    results; good ones give fewer candidates.
 3. Under the first order, find shingles in the prefixes of different sets.
+   Sets that share too few of theirs with any others have no partner.
 4. Link each set to the most typical set that it shares prefixes with.  This
    settles large groups of near copies with one comparison for each.
-5. Compare what is left: pairs that share a prefix shingle but are not yet
-   connected, if they pass the filter of the other orders too.
+5. Compare what is left: pairs that share enough of their prefixes but are not
+   yet connected, if they pass the filter of the other orders too.
 
 Links within a component that is already connected are not looked for.
 """
@@ -42,10 +44,13 @@ BUCKET_SHINGLES = 1_000_000
 
 ORDERS = 3
 
+#: Similar sets share one in so many of their shingles within longer prefixes.
+TENTH = 10
 
-def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
-    """The shingles of which a similar set must share one, rare ones first."""
-    size = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
+
+def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, order: int, least: int = 1) -> np.ndarray:
+    """The shingles of which a similar set must share ``least``, rare ones first."""
+    size = len(shingles) - -(-PERCENT * len(shingles) // 100) + least
     rank = mix(shingles, order) >> np.uint64(24)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -95,7 +100,7 @@ def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, bu
             sets = [s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)]
             if not sets:
                 continue
-            prefixes = [_prefix(s, common, counts, 0) for s in sets]
+            prefixes = [_prefix(s, common, counts, 0, max(1, len(s) // TENTH)) for s in sets]
             keys = np.concatenate(prefixes)
             owner = np.repeat(np.array([s.sum(dtype=np.uint64) for s in sets]), [len(p) for p in prefixes])
             bucket = (mix(keys, 9) % np.uint64(buckets)).astype(np.int64)
@@ -111,18 +116,20 @@ def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, bu
 
     def search(table: pa.Table) -> pa.Table:
         keys, owner = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64) for c in ("shingles", "sets"))
+        order = np.lexsort((owner, keys))
+        keys, owner = keys[order], owner[order]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        different = new | (np.diff(owner, prepend=~owner[:1]) != 0)  # equal sets count once
+        keys, owner = keys[different], owner[different]
         if table.column("bucket")[0].as_py() >= 0:
-            order = np.argsort(keys, kind="stable")
-            keys, owner = keys[order], owner[order]
-            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            first = np.flatnonzero(new[different])
             size = np.diff([*first, len(keys)])
-            several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-            keep = np.repeat(several, size)
+            keep = np.repeat(size > 1, size)
             keys, owner = keys[keep], owner[keep]
         return pa.table({"shingle": keys.view(np.int64), "set_id": owner.view(np.int64)})
 
     return (docs.select("text").mapInArrow(deal, "bucket long, shingles binary, sets binary")
-            .groupBy("bucket").applyInArrow(search, "shingle long, set_id long").distinct())
+            .groupBy("bucket").applyInArrow(search, "shingle long, set_id long"))
 
 
 def _full_sets(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -131,13 +138,14 @@ def _full_sets(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataF
         longs = pa.list_(pa.int64())
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist())
-            filters = [[_prefix(s, common, counts, k).view(np.int64) for s in sets] for k in range(1, ORDERS)]
+            filters = [[(_prefix(s, common, counts, k) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                        for s in sets] for k in range(1, ORDERS)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("hub"), pa.array([s.view(np.int64) for s in sets], longs),
-                 pa.array(list(zip(*filters)), pa.list_(longs))], ["doc_id", "hub", "shingles", "prefixes"])
+                 pa.array(list(zip(*filters)), pa.list_(pa.list_(pa.int32())))], ["doc_id", "hub", "shingles", "prefixes"])
 
     return docs.select("doc_id", "text", "hub").mapInArrow(
-        expand, "doc_id long, hub long, shingles array<long>, prefixes array<array<long>>")
+        expand, "doc_id long, hub long, shingles array<long>, prefixes array<array<int>>")
 
 
 def _pass_other_orders(a: str, b: str) -> Column:
@@ -154,13 +162,18 @@ def _near_size(a: str, b: str) -> Column:
     return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
 
 
+def _share_enough(a: str, b: str) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that share ``n`` prefix shingles can be similar."""
+    return _near_size(a, b) & (F.col("n") >= F.floor(F.least(a, b) / TENTH))
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included.  Documents without words link with nothing.  Rows
-    that repeat an id are linked through it only if their texts are similar.  A
-    row without an id takes the component of an equal set, else null.  An empty
+    that repeat an id are one document: a link of either text is a link of both.
+    A row without an id takes the component of an equal set, else null.  An empty
     table gives an empty result; other columns are not read.
     """
     spark = docs.sparkSession
@@ -180,20 +193,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     shared = saved(_shared_prefixes(docs, common, counts, buckets), "shared-prefixes")
 
     # A set is typical if most of its prefix is shared, as that of an unedited original is.
-    typical = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("hits")).join(owners, "set_id").select(
-        "set_id", "owner", "n_shingles", (F.col("hits") / (F.col("n_shingles") * (100 - PERCENT) / 100 + 1)).alias("score"))
+    size = F.col("n_shingles")
+    typical = (shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("hits")).join(owners, "set_id")
+               .where(F.col("hits") >= F.floor(size * PERCENT / (100 * TENTH)))
+               .select("set_id", "owner", "n_shingles", (F.col("hits") / (size + 1)).alias("score")))
     rows = saved(shared.join(typical, "set_id").drop("set_id"), "prefix-rows")
     hubs = rows.groupBy("shingle").agg(F.max(F.struct("score", -F.col("owner"), "n_shingles")).alias("top")).select(
         "shingle", (-F.col("top.col2")).alias("hub"), F.col("top.n_shingles").alias("hub_size"))
-    nearest = (rows.join(hubs, "shingle").where(_near_size("n_shingles", "hub_size"))
-               .groupBy("owner", "hub").agg(F.count(F.lit(1)).alias("n"))
+    nearest = (rows.join(hubs, "shingle").groupBy("owner", "hub", "n_shingles", "hub_size")
+               .agg(F.count(F.lit(1)).alias("n")).where(_share_enough("n_shingles", "hub_size"))
                .groupBy("owner").agg(F.max(F.struct("n", -F.col("hub"))).alias("best"))
                .select(F.col("owner").alias("doc_id"), (-F.col("best.col2")).alias("hub")))
     nearest = rows.select(F.col("owner").alias("doc_id")).distinct().join(nearest, "doc_id", "left")
 
-    # Rows that repeat an id may have different texts; only the set that made the id its owner counts.
-    full = _full_sets(docs.join(nearest, "doc_id"), common, counts)
-    full = saved(full.dropDuplicates(["doc_id", "shingles"]), "full-sets")
+    full = saved(_full_sets(docs.join(nearest, "doc_id"), common, counts), "full-sets")
     hub_sets = full.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"),
                            F.col("prefixes").alias("hub_prefixes"))
     hub_sets = hub_sets.join(full.select("hub").distinct(), "hub", "left_semi")
@@ -210,7 +223,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     pairs = (split.join(left, "shingle").where(
         (F.col("part") != F.col("part_2")) & ((F.col("part") == F.col("main")) | (F.col("owner") < F.col("owner_2")))
         & _near_size("n_shingles", "n_shingles_2"))
-        .select(F.least("owner", "owner_2").alias("a"), F.greatest("owner", "owner_2").alias("b")).distinct())
+        .groupBy("owner", "owner_2", "n_shingles", "n_shingles_2").agg(F.count(F.lit(1)).alias("n"))
+        .where(_share_enough("n_shingles", "n_shingles_2"))
+        .select(F.col("owner").alias("a"), F.col("owner_2").alias("b")))
     side = lambda c, *kept: full.select(F.col("doc_id").alias(c), *(F.col(k).alias(f"{k}_{c}") for k in kept))
     pairs = saved(pairs.join(side("a", "prefixes"), "a").join(side("b", "prefixes"), "b")
                   .where(_pass_other_orders("prefixes_a", "prefixes_b")).select("a", "b").distinct(), "pairs")

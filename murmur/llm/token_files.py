@@ -10,6 +10,7 @@ lengths of its documents, their packed bits and the bit-offset checkpoints.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -36,8 +37,8 @@ def _word_encoder(tokenizer_json: str) -> RecentWords:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    return RecentWords(lambda words: [np.array(e.ids, "<u4").tobytes() for e in
-                                      tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return RecentWords(lambda words: [array("I", e.ids).tobytes() for e in
+                                      tokenizer.encode_batch_fast(words, add_special_tokens=False)], 300_000)
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
