@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact_dedup, jaccard_join, language, mixing, token_files, warc
+from murmur.llm import exact_dedup, jaccard_join, language, licences, mixing, pieces, repeats, token_files, warc
 from murmur.llm.storage import new_folder
 
 
@@ -53,3 +53,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count and its group of near duplicates."""
     return jaccard_join.link_documents(_documents(spark, data_dir))
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in documents."""
+    return licences.find_licences(_documents(spark, data_dir))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long passages that repeat across documents."""
+    return repeats.repeated_passages(_documents(spark, data_dir))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text decoded from them."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(_documents(spark, data_dir), model_file).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids", pieces.decode(F.col("ids"), model_file).alias("text"))
