@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of ``column``."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+                size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``column``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:

@@ -37,8 +37,24 @@ def _word_encoder(tokenizer_json: str) -> RecentWords:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    return RecentWords(lambda words: [array("I", e.ids).tobytes() for e in
-                                      tokenizer.encode_batch_fast(words, add_special_tokens=False)], 300_000)
+    mark = "7"  # a digit is always a word of its own, so it can separate words in one text
+    mark_id = tokenizer.encode(mark, add_special_tokens=False).ids
+
+    def single(words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [w for w in words if mark not in w]
+        ids = np.array(tokenizer.encode_batch_fast([f" {mark} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == mark_id[0]) if len(mark_id) == 1 else []
+        if not plain or len(cuts) != len(plain) - 1:
+            return single(words)
+        data, starts, ends = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), 4 * len(ids)]
+        found = iter([data[a:b] for a, b in zip(starts, ends)])
+        marked = iter(single([w for w in words if mark in w]))
+        return [next(marked) if mark in w else next(found) for w in words]
+
+    return RecentWords(encode, 300_000)
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -58,7 +74,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             spaced = pc.replace_substring_regex(texts, r"([A-Za-z])([.,!?;:])", r"\1 \2")
             words = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
             coded = words.flatten().dictionary_encode()
-            ids, lengths = gather(words_of(coded.dictionary.to_pylist()),
+            ids, lengths = gather(words_of([w.lower() if w.isascii() else w for w in coded.dictionary.to_pylist()]),
                                   coded.indices.to_numpy(), "<u4")
             counts = per_row(lengths, words.offsets.to_numpy() - words.offsets[0].as_py())
             ends = np.cumsum(counts)
