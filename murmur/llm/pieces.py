@@ -63,6 +63,8 @@ class PieceModel:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.found = {self.text[i]: (scores[i], i) for i, p in enumerate(model.pieces) if p.type in _NORMAL}
         self.longest = max(map(len, self.found))
+        starts = {t[:n] for t in self.found for n in range(1, len(t))}
+        self.steps = dict.fromkeys(starts) | self.found  # None: only the start of a piece
         self.unknown = min(s for s, _ in self.found.values()) - 10
         if not self.bytes or any(re.search("[^ ] ", t) for t in self.found):
             raise ValueError("the model needs byte pieces, and no piece may span the start of a word")
@@ -78,12 +80,14 @@ class PieceModel:
             if at not in best:
                 continue
             score = best[at][0]
-            for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-                piece = self.found.get(text[at:end])
+            if text[at:at + 1] not in self.found and (at + 1 not in best or score + self.unknown > best[at + 1][0]):
+                best[at + 1] = (score + self.unknown, at, -1)
+            for end in range(at + 1, len(text) + 1):
+                piece = self.steps.get(text[at:end], 0)
+                if piece == 0:
+                    break
                 if piece is None:
-                    if end > at + 1:
-                        continue
-                    piece = (self.unknown, -1)
+                    continue
                 if end not in best or score + piece[0] > best[end][0]:
                     best[end] = (score + piece[0], at, piece[1])
         return best
@@ -97,8 +101,33 @@ class PieceModel:
             end = at
         return ids[::-1]
 
+    def encode_unit(self, text: str) -> list[int]:
+        """Piece ids of the best path through a text that starts and ends at cut points."""
+        n, steps = len(text), self.steps
+        score, back, used = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
+        for at in range(n):
+            here, end = score[at], at + 1
+            if here == -math.inf:
+                continue
+            if text[at] not in self.found and here + self.unknown > score[end]:
+                score[end], back[end], used[end] = here + self.unknown, at, -1
+            while end <= n:
+                piece = steps.get(text[at:end], 0)
+                if piece:
+                    if here + piece[0] > score[end]:
+                        score[end], back[end], used[end] = here + piece[0], at, piece[1]
+                elif piece == 0:
+                    break
+                end += 1
+        ids, end = [], n
+        while end:
+            at = back[end]
+            ids += [used[end]] if used[end] >= 0 else [self.bytes[b] for b in reversed(text[at:end].encode("utf-8", "replace"))]
+            end = at
+        return ids[::-1]
+
     def encode_units(self, units: list[str]) -> list[bytes]:
-        return [array("i", self.trace(u, self.reach(u, 0, len(u)), len(u))).tobytes() for u in units]
+        return [array("i", self.encode_unit(u)).tobytes() for u in units]
 
     def decode(self, ids: list[int]) -> str:
         out = bytearray()
@@ -162,7 +191,7 @@ def edge_places(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
 def _model(data: bytes) -> tuple[PieceModel, RecentWords]:
     def make() -> tuple[PieceModel, RecentWords]:
         model = PieceModel(data)
-        return model, RecentWords(model.encode_units, 300_000)
+        return model, RecentWords(model.encode_units, 150_000)
 
     return worker_cache(f"pieces_{hash(data)}", make)
 
@@ -195,7 +224,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, words = _model(data)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=2 << 20):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _lists(*_unit_ids(words, batch.column("text").to_pylist()))], ["doc_id", "ids"])
 
