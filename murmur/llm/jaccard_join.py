@@ -10,8 +10,7 @@ filters under several orders before their whole sets are compared:
    many documents share do not make candidates.  Any counts give right
    results; good ones give fewer candidates.
 3. Under the first order, find shingles in the prefixes of different sets.
-   Sets that share too few of theirs with any others have no partner, and the
-   number that a set shares with none limits its similarity to each other set.
+   Sets that share too few of theirs with any others have no partner.
 4. Link each set to the most typical set that it shares prefixes with.  This
    settles large groups of near copies with one comparison for each.
 5. Compare what is left: pairs that share enough of their prefixes but are not
@@ -163,15 +162,19 @@ def _near_size(a: str, b: str) -> Column:
     return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
 
 
-def _can_match(a: str, alone_a: str, b: str, alone_b: str) -> Column:
-    """Whether sets can be similar, given their sizes and how many shingles no other set has."""
-    most = F.least(F.col(a) - F.col(alone_a), F.col(b) - F.col(alone_b))
-    return _near_size(a, b) & (100 * most >= PERCENT * (F.col(a) + F.col(b) - most))
+def _prefix_size(size: Column) -> Column:
+    """Length of the first-order prefix of a set."""
+    return size - F.ceil(size * PERCENT / 100) + F.greatest(F.lit(1), F.floor(size / TENTH))
 
 
 def _share_enough(a: str, b: str) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` that share ``n`` prefix shingles can be similar."""
-    return F.col("n") >= F.floor(F.least(a, b) / TENTH)
+    """Whether sets of sizes ``a`` and ``b`` that share ``n`` prefix shingles can be similar.
+
+    The prefix that ends first in the order has all its shared shingles counted
+    in ``n``, so only what follows a prefix can add to the intersection.
+    """
+    most = F.col("n") + F.greatest(F.col(a) - _prefix_size(F.col(a)), F.col(b) - _prefix_size(F.col(b)))
+    return 100 * most >= PERCENT * (F.col(a) + F.col(b) - most)
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -201,17 +204,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     # A set is typical if most of its prefix is shared, as that of an unedited original is.
     size = F.col("n_shingles")
-    prefix = size - F.ceil(size * PERCENT / 100) + F.greatest(F.lit(1), F.floor(size / TENTH))
     typical = (shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("hits")).join(owners, "set_id")
-               .withColumn("alone", F.greatest(F.lit(0), prefix - F.col("hits")))
-               .where((F.col("hits") >= F.floor(size * PERCENT / (100 * TENTH)))
-                      & (100 * (size - F.col("alone")) >= PERCENT * size))
-               .select("set_id", "owner", "n_shingles", "alone", (F.col("hits") / (size + 1)).alias("score")))
+               .where(F.col("hits") >= F.floor(size * PERCENT / (100 * TENTH)))
+               .select("set_id", "owner", "n_shingles", (F.col("hits") / (size + 1)).alias("score")))
     rows = saved(shared.join(typical, "set_id").drop("set_id"), "prefix-rows")
-    hubs = rows.groupBy("shingle").agg(F.max(F.struct("score", -F.col("owner"), "n_shingles", "alone")).alias("top")).select(
-        "shingle", (-F.col("top.col2")).alias("hub"), F.col("top.n_shingles").alias("hub_size"),
-        F.col("top.alone").alias("hub_alone"))
-    nearest = (rows.join(hubs, "shingle").where(_can_match("n_shingles", "alone", "hub_size", "hub_alone")).groupBy("owner", "hub", "n_shingles", "hub_size")
+    hubs = rows.groupBy("shingle").agg(F.max(F.struct("score", -F.col("owner"), "n_shingles")).alias("top")).select(
+        "shingle", (-F.col("top.col2")).alias("hub"), F.col("top.n_shingles").alias("hub_size"))
+    nearest = (rows.join(hubs, "shingle").where(_near_size("n_shingles", "hub_size")).groupBy("owner", "hub", "n_shingles", "hub_size")
                .agg(F.count(F.lit(1)).alias("n")).where(_share_enough("n_shingles", "hub_size"))
                .groupBy("owner").agg(F.max(F.struct("n", -F.col("hub"))).alias("best"))
                .select(F.col("owner").alias("doc_id"), (-F.col("best.col2")).alias("hub")))
@@ -226,17 +225,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = saved(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), "links")
 
     placed = rows.join(components(links).withColumnRenamed("node", "owner"), "owner", "left").select(
-        "shingle", "owner", "n_shingles", "alone", F.coalesce("component", "owner").alias("part"))
+        "shingle", "owner", "n_shingles", F.coalesce("component", "owner").alias("part"))
     parts = placed.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     split = saved(placed.join(parts.select("shingle", F.col("largest.part").alias("main")), "shingle"), "split-rows")
-    left = split.where("part <> main").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("owner", "n_shingles", "alone", "part")))
+    left = split.where("part <> main").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("owner", "n_shingles", "part")))
     pairs = (split.join(left, "shingle").where(
         (F.col("part") != F.col("part_2")) & ((F.col("part") == F.col("main")) | (F.col("owner") < F.col("owner_2")))
-        & _can_match("n_shingles", "alone", "n_shingles_2", "alone_2"))
-        .groupBy("owner", "owner_2", "n_shingles", "n_shingles_2").agg(F.count(F.lit(1)).alias("n"))
-        .where(_share_enough("n_shingles", "n_shingles_2"))
-        .select(F.col("owner").alias("a"), F.col("owner_2").alias("b")))
+        & _near_size("n_shingles", "n_shingles_2"))
+        # The larger part differs between shingles, so a pair may come in either order.
+        .select(F.least("owner", "owner_2").alias("a"), F.greatest("owner", "owner_2").alias("b"),
+                F.least("n_shingles", "n_shingles_2").alias("less"), F.greatest("n_shingles", "n_shingles_2").alias("more"))
+        .groupBy("a", "b", "less", "more").agg(F.count(F.lit(1)).alias("n"))
+        .where(_share_enough("less", "more")).select("a", "b"))
     side = lambda c, *kept: full.select(F.col("doc_id").alias(c), *(F.col(k).alias(f"{k}_{c}") for k in kept))
     pairs = saved(pairs.join(side("a", "prefixes"), "a").join(side("b", "prefixes"), "b")
                   .where(_pass_other_orders("prefixes_a", "prefixes_b")).select("a", "b").distinct(), "pairs")
