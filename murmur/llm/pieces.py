@@ -60,7 +60,8 @@ class PieceModel:
         scores = scores_of(model)
         self.text = [p.piece.replace("▁", " ") for p in model.pieces]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.codes = [byte_of.get(i, t.encode()) for i, t in enumerate(self.text)]
         self.found = {self.text[i]: (scores[i], i) for i, p in enumerate(model.pieces) if p.type in _NORMAL}
         self.longest = max(map(len, self.found))
         starts = {t[:n] for t in self.found for n in range(1, len(t))}
@@ -129,14 +130,12 @@ class PieceModel:
     def encode_units(self, units: list[str]) -> list[bytes]:
         return [array("i", self.encode_unit(u)).tobytes() for u in units]
 
-    def decode(self, ids: list[int]) -> str:
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            else:
-                out += self.text[i].encode()
-        return out.decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, lists: list[np.ndarray]) -> list[str]:
+        """Texts of lists of piece ids."""
+        counts = np.cumsum([0, *map(len, lists)])
+        data, sizes = gather(self.codes, np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64), "u1")
+        edges, data = np.cumsum([0, *per_row(sizes, counts)]).tolist(), data.tobytes()
+        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(edges, edges[1:])]
 
     def chunk_cuts(self, text: str, size: int) -> tuple[int, int] | None:
         """First and last cut point inside a chunk, if it has any."""
@@ -191,7 +190,7 @@ def edge_places(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
 def _model(data: bytes) -> tuple[PieceModel, RecentWords]:
     def make() -> tuple[PieceModel, RecentWords]:
         model = PieceModel(data)
-        return model, RecentWords(model.encode_units, 150_000)
+        return model, RecentWords(model.encode_units, 300_000)
 
     return worker_cache(f"pieces_{hash(data)}", make)
 
@@ -224,7 +223,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, words = _model(data)
-        for batch in text_slices(batches, size=2 << 20):
+        for batch in text_slices(batches, size=4 << 20):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _lists(*_unit_ids(words, batch.column("text").to_pylist()))], ["doc_id", "ids"])
 
@@ -281,6 +280,7 @@ def decode(ids: Column, model_file: str) -> Column:
 
     def texts(lists: pd.Series) -> pd.Series:
         model, _ = _model(data)
-        return lists.map(lambda x: "" if x is None else model.decode(x.tolist()))
+        rows = [np.zeros(0, np.int32) if x is None else np.asarray(x) for x in lists]
+        return pd.Series([t for at in range(0, len(rows), 500) for t in model.decode(rows[at:at + 500])], dtype=object)
 
     return F.pandas_udf(texts, StringType())(ids)
