@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.windows import MICROS, bucket_micros
-
-#: Batch tables up to this many rows are broadcast back onto the statuses.
-MAX_BROADCAST_BATCHES = 5_000_000
+from murmur.sources.tables import JSON_TIMESTAMP
 
 
 def arrival_batches(rows: DataFrame, ts: str = "ingested_at", seconds: int = 5) -> DataFrame:
@@ -35,8 +33,6 @@ def collected_rows(statuses: DataFrame, limit: int = 10_000, seconds: int = 10)
     """Status rows of the batches a bounded collector saves, with ``batch_start``."""
     kept = bounded_batches(arrival_batches(statuses, "ingested_at", seconds), limit)
     kept = kept.select(F.unix_micros("batch_start").alias("_b"), "batch_start")
-    if kept.limit(MAX_BROADCAST_BATCHES + 1).count() <= MAX_BROADCAST_BATCHES:
-        kept = F.broadcast(kept)
     rows = statuses.withColumn("_b", bucket_micros("ingested_at", seconds))
     return rows.join(kept, "_b").drop("_b").select("batch_start", *statuses.columns)
 
@@ -45,7 +41,7 @@ def write_batches_as_json(collected: DataFrame, path: str) -> None:
     """Write one JSON file per batch, each in its own ``batch=<start>`` folder."""
     folder = F.date_format("batch_start", "yyyyMMdd'T'HHmmss").alias("batch")
     (collected.select("*", folder).repartition("batch")
-     .write.mode("overwrite").partitionBy("batch").json(path))
+     .write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP).partitionBy("batch").json(path))
 
 
 def late_posts(posts: DataFrame, delay_seconds: int = 600, seconds: int = 5) -> DataFrame:
@@ -60,8 +56,6 @@ def late_posts(posts: DataFrame, delay_seconds: int = 600, seconds: int = 5) ->
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_b", (F.max("_max").over(earlier)
                                     - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
-    if marks.limit(MAX_BROADCAST_BATCHES + 1).count() <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
     joined = posts.withColumn("_b", b).join(marks, "_b")
     late = joined.where(F.col("watermark").isNotNull() & (F.col("created_at") < F.col("watermark")))
     lateness = (F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(float(MICROS))

@@ -51,6 +51,8 @@ def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT
     if not group_cols:
         rows = rows.withColumn("_g", F.lit(0))
     totals = rows.groupBy(*g).agg(F.sum(F.size("words")).alias("_n"))
+    if not group_cols:
+        totals = F.broadcast(totals)  # a single row
     words = (rows.select(*g, F.explode("words").alias("word"))
              .groupBy(*g, "word").agg(F.count(F.lit(1)).alias("_c")))
     pairs = (rows.select(*g, F.explode(adjacent_pairs(F.col("words"))).alias("p"))

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from murmur.session import checkpoint_dir
 
-#: Offsets tables up to this many rows are broadcast to the ranked rows.
-MAX_BROADCAST_OFFSETS = 1_000_000
-
 
 def top_k_within(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                  rank_col: str = "rank") -> DataFrame:
@@ -49,8 +46,6 @@ def rank_all_within(df: DataFrame, group_cols: list[str], order: list[Column],
         "_pid", *group_cols, "_first",
         F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    if offsets.limit(MAX_BROADCAST_OFFSETS + 1).count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     ranked = tagged.join(offsets, ["_pid", *group_cols])
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")

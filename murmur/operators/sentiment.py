@@ -183,9 +183,8 @@ def word_hashtag_lists(tokenised: DataFrame) -> DataFrame:
 def top_vocabulary_filter(tokenised: DataFrame, facts: DataFrame, size: int = 10_000
                           ) -> DataFrame:
     """Facts whose word is among the ``size`` words found in most messages."""
-    vocab = top_k_within(word_post_counts(tokenised), [], [F.desc("posts"), F.asc("word")],
-                         size).select("word")
-    return facts.join(F.broadcast(vocab), "word", "left_semi")
+    vocab = word_post_counts(tokenised).orderBy(F.desc("posts"), F.asc("word")).limit(size)
+    return facts.join(vocab.select("word"), "word", "left_semi")
 
 
 # ---------------------------------------------------------------- windows

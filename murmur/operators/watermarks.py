@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from murmur.functions.windows import MICROS, bucket_micros
 
-#: Batch tables up to this many rows are broadcast onto the rows.
-MAX_BROADCAST_BATCHES = 5_000_000
-
 
 def batch_watermarks(rows: DataFrame, arrival: str, event: str, delay_seconds: int,
                      batch_seconds: int) -> DataFrame:
@@ -27,8 +24,6 @@ def batch_watermarks(rows: DataFrame, arrival: str, event: str, delay_seconds: i
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_b", (F.max("_max").over(earlier)
                                     - F.lit(delay_seconds * MICROS)).alias("_wm_us"))
-    if marks.limit(MAX_BROADCAST_BATCHES + 1).count() <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
     return marks
 
 

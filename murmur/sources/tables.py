@@ -18,6 +18,9 @@ RETWEETED_STATUS = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+#: Times in landed JSON keep microseconds.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 COORDINATES = T.StructType([
     T.StructField("lon", T.DoubleType()),
     T.StructField("lat", T.DoubleType()),
