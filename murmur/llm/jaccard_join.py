@@ -13,8 +13,9 @@ filters under several orders before their whole sets are compared:
    Sets that share too few of theirs with any others have no partner.
 4. Link each set to the most typical set that it shares prefixes with.  This
    settles large groups of near copies with one comparison for each.
-5. Compare what is left: pairs that share enough of their prefixes but are not
-   yet connected, if they pass the filter of the other orders too.
+5. Compare what is left: pairs that are not yet connected and whose first shared
+   shingle comes early enough in both, if they pass the filter of the other
+   orders too.
 
 Links within a component that is already connected are not looked for.
 """
@@ -48,14 +49,18 @@ ORDERS = 3
 TENTH = 10
 
 
-def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, order: int, least: int = 1) -> np.ndarray:
-    """The shingles of which a similar set must share ``least``, rare ones first."""
+def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, order: int,
+            least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of which a similar set must share ``least``, and how many of the set precede each."""
     size = len(shingles) - -(-PERCENT * len(shingles) // 100) + least
     rank = mix(shingles, order) >> np.uint64(24)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         rank |= np.where(common[at] == shingles, counts[at], 0).astype(np.uint64) << np.uint64(40)
-    return shingles[np.argpartition(rank, size - 1)[:size]] if size < len(shingles) else shingles
+    if size < len(shingles):
+        first = np.argpartition(rank, size - 1)[:size]
+        shingles, rank = shingles[first], rank[first]
+    return shingles, np.searchsorted(np.sort(rank), rank)
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
 
 def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, buckets: int) -> DataFrame:
-    """Rows (shingle, set_id): first-order prefix shingles that different sets have.
+    """Rows (shingle, set_id, place): first-order prefix shingles that different sets have.
 
     Shingles travel in packed arrays, dealt to buckets by their value.  Common
     ones need no search for a partner, so they are dealt at random.
@@ -101,8 +106,8 @@ def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, bu
             if not sets:
                 continue
             prefixes = [_prefix(s, common, counts, 0, max(1, len(s) // TENTH)) for s in sets]
-            keys = np.concatenate(prefixes)
-            owner = np.repeat(np.array([s.sum(dtype=np.uint64) for s in sets]), [len(p) for p in prefixes])
+            keys, places = (np.concatenate(part) for part in zip(*prefixes))
+            owner = np.repeat(np.array([s.sum(dtype=np.uint64) for s in sets]), [len(p) for p, _ in prefixes])
             bucket = (mix(keys, 9) % np.uint64(buckets)).astype(np.int64)
             if len(common):
                 at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
@@ -111,25 +116,27 @@ def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, bu
             names, first = np.unique(bucket[order], return_index=True)
             pieces = [order[a:b] for a, b in zip(first, [*first[1:], len(order)])]
             yield pa.RecordBatch.from_arrays([
-                pa.array(names), pa.array([keys[p].tobytes() for p in pieces], pa.binary()),
-                pa.array([owner[p].tobytes() for p in pieces], pa.binary())], ["bucket", "shingles", "sets"])
+                pa.array(names), *(pa.array([values[p].tobytes() for p in pieces], pa.binary())
+                                   for values in (keys, owner, places.astype(np.int32)))],
+                ["bucket", "shingles", "sets", "places"])
 
     def search(table: pa.Table) -> pa.Table:
-        keys, owner = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64) for c in ("shingles", "sets"))
+        keys, owner, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (
+            ("shingles", np.uint64), ("sets", np.uint64), ("places", np.int32)))
         order = np.lexsort((owner, keys))
-        keys, owner = keys[order], owner[order]
+        keys, owner, places = keys[order], owner[order], places[order]
         new = np.diff(keys, prepend=~keys[:1]) != 0
         different = new | (np.diff(owner, prepend=~owner[:1]) != 0)  # equal sets count once
-        keys, owner = keys[different], owner[different]
+        keys, owner, places = keys[different], owner[different], places[different]
         if table.column("bucket")[0].as_py() >= 0:
             first = np.flatnonzero(new[different])
             size = np.diff([*first, len(keys)])
             keep = np.repeat(size > 1, size)
-            keys, owner = keys[keep], owner[keep]
-        return pa.table({"shingle": keys.view(np.int64), "set_id": owner.view(np.int64)})
+            keys, owner, places = keys[keep], owner[keep], places[keep]
+        return pa.table({"shingle": keys.view(np.int64), "set_id": owner.view(np.int64), "place": places})
 
-    return (docs.select("text").mapInArrow(deal, "bucket long, shingles binary, sets binary")
-            .groupBy("bucket").applyInArrow(search, "shingle long, set_id long"))
+    return (docs.select("text").mapInArrow(deal, "bucket long, shingles binary, sets binary, places binary")
+            .groupBy("bucket").applyInArrow(search, "shingle long, set_id long, place int"))
 
 
 def _full_sets(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -138,7 +145,7 @@ def _full_sets(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataF
         longs = pa.list_(pa.int64())
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist())
-            filters = [[(_prefix(s, common, counts, k) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            filters = [[(_prefix(s, common, counts, k)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                         for s in sets] for k in range(1, ORDERS)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("hub"), pa.array([s.view(np.int64) for s in sets], longs),
@@ -177,6 +184,17 @@ def _share_enough(a: str, b: str) -> Column:
     return 100 * most >= PERCENT * (F.col(a) + F.col(b) - most)
 
 
+def _early_enough(suffix: str) -> Column:
+    """Whether a shingle can be the first that a set shares with a similar one.
+
+    Compares two rows of a join.  All that the sets share then lies at or after
+    its place in either, which bounds their intersection.
+    """
+    sizes = F.col("n_shingles"), F.col(f"n_shingles{suffix}")
+    most = F.least(sizes[0] - F.col("place"), sizes[1] - F.col(f"place{suffix}"))
+    return 100 * most >= PERCENT * (sizes[0] + sizes[1] - most)
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -224,20 +242,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
         _pass_other_orders("prefixes", "hub_prefixes") & _similar("shingles", "hub_shingles"))
     links = saved(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), "links")
 
-    placed = rows.join(components(links).withColumnRenamed("node", "owner"), "owner", "left").select(
-        "shingle", "owner", "n_shingles", F.coalesce("component", "owner").alias("part"))
+    # A set's first shared shingle has at least 80 % of the set at or after it.
+    placed = (rows.where(100 * (F.col("n_shingles") - F.col("place")) >= PERCENT * F.col("n_shingles"))
+              .join(components(links).withColumnRenamed("node", "owner"), "owner", "left")
+              .select("shingle", "owner", "n_shingles", "place", F.coalesce("component", "owner").alias("part")))
     parts = placed.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     split = saved(placed.join(parts.select("shingle", F.col("largest.part").alias("main")), "shingle"), "split-rows")
-    left = split.where("part <> main").select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("owner", "n_shingles", "part")))
+    left = split.where("part <> main").select(
+        "shingle", *(F.col(c).alias(f"{c}_2") for c in ("owner", "n_shingles", "place", "part")))
     pairs = (split.join(left, "shingle").where(
         (F.col("part") != F.col("part_2")) & ((F.col("part") == F.col("main")) | (F.col("owner") < F.col("owner_2")))
-        & _near_size("n_shingles", "n_shingles_2"))
+        & _early_enough("_2"))
         # The larger part differs between shingles, so a pair may come in either order.
-        .select(F.least("owner", "owner_2").alias("a"), F.greatest("owner", "owner_2").alias("b"),
-                F.least("n_shingles", "n_shingles_2").alias("less"), F.greatest("n_shingles", "n_shingles_2").alias("more"))
-        .groupBy("a", "b", "less", "more").agg(F.count(F.lit(1)).alias("n"))
-        .where(_share_enough("less", "more")).select("a", "b"))
+        .select(F.least("owner", "owner_2").alias("a"), F.greatest("owner", "owner_2").alias("b")).distinct())
     side = lambda c, *kept: full.select(F.col("doc_id").alias(c), *(F.col(k).alias(f"{k}_{c}") for k in kept))
     pairs = saved(pairs.join(side("a", "prefixes"), "a").join(side("b", "prefixes"), "b")
                   .where(_pass_other_orders("prefixes_a", "prefixes_b")).select("a", "b").distinct(), "pairs")
