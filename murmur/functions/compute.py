@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
+def with_computed(df: DataFrame, keep: list[str | Column], computed: dict[str, Column]) -> DataFrame:
     """Select ``keep`` plus ``computed`` columns, each evaluated once per row."""
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in computed.items()]))
     return df.select(*keep, F.inline(packed))

@@ -33,27 +33,39 @@ def window_starts_micros(pane_us: Column, length: int, slide: int) -> Column:
     return F.sequence(pane_us - F.lit((length - slide) * MICROS), pane_us, F.lit(step))
 
 
+def by_window(panes: DataFrame, keys: list[str], length: int, slide: int) -> DataFrame:
+    """Copy pane rows (``_pane``) into their windows: adds ``_block`` and ``_ws``.
+
+    Rows are hash-partitioned by the keys and a block of four window lengths, so
+    a key that is busy all the time is dealt to one task per block.  Only panes
+    whose windows start in two blocks travel twice.  Sums per ``_block``, ``_ws``
+    and keys need no further shuffle.
+    """
+    if length % slide:
+        raise ValueError("window length must be a multiple of the slide")
+    step, block = slide * MICROS, 4 * length * MICROS
+    first = F.col("_pane") - F.lit(length * MICROS - step)
+    start = lambda c: c - F.pmod(c, F.lit(block))
+    dealt = panes.withColumn("_block", F.explode(F.sequence(start(first), start(F.col("_pane")), F.lit(block))))
+    return dealt.repartition("_block", *keys).withColumn("_ws", F.explode(F.sequence(
+        F.greatest(first, F.col("_block")), F.least(F.col("_pane"), F.col("_block") + F.lit(block - step)),
+        F.lit(step))))
+
+
 def sliding_sums(df: DataFrame, ts: str, keys: list[str], measures: dict[str, Column],
                  length: int, slide: int) -> DataFrame:
     """Sum additive ``measures`` per key over sliding windows on ``ts``.
 
     Stage one aggregates per (pane, keys) with map-side partial aggregation.
-    The pane totals are then hash-partitioned by the keys, so copying each
-    total into the ``length / slide`` windows that hold its pane, and summing
-    per window, happens inside each partition without another shuffle.  A
-    key holds at most one row per pane, so even the hottest key stays small.
+    The pane totals are then dealt by key and time block, copied into the
+    ``length / slide`` windows that hold their pane, and summed per window.
     Returns ``window_start``, ``window_end``, the keys and the measures;
     empty windows give no rows.
     """
     panes = (df.withColumn("_pane", bucket_micros(ts, slide))
              .groupBy("_pane", *keys)
              .agg(*[expr.alias(name) for name, expr in measures.items()]))
-    if keys:
-        panes = panes.repartition(*keys)
-    spread = panes.select(
-        F.explode(window_starts_micros(F.col("_pane"), length, slide)).alias("_ws"),
-        *keys, *measures)
-    out = spread.groupBy("_ws", *keys).agg(*[F.sum(m).alias(m) for m in measures])
+    out = by_window(panes, keys, length, slide).groupBy("_block", "_ws", *keys).agg(*[F.sum(m).alias(m) for m in measures])
     return out.select(
         F.timestamp_micros("_ws").alias("window_start"),
         F.timestamp_micros(F.col("_ws") + F.lit(length * MICROS)).alias("window_end"),

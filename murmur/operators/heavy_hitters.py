@@ -1,8 +1,8 @@
 """Approximate top words per sliding window in bounded memory.
 
 Each pane is reduced to a Misra-Gries summary of at most ``m`` counters:
-keep the ``m`` largest counts, subtract the ``(m+1)``-th largest from each and
-drop what reaches zero.  Summaries are mergeable: a window adds the summaries
+keep the ``m`` largest counts and subtract the ``(m+1)``-th largest from each.
+Words that reach zero stay, so a pane of equally frequent words keeps its windows.  Summaries are mergeable: a window adds the summaries
 of its panes and prunes the sum the same way.  Adding back everything that
 was subtracted (``D``) turns the under-estimates into over-estimates with
 ``c <= estimate <= c + D`` and ``D <= F / (m + 1)`` for ``F`` facts in the
@@ -27,8 +27,7 @@ def _prune(df: DataFrame, group: str, value: str, m: int) -> tuple[DataFrame, Da
     ranked = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m + 1)
     cut = ranked.where(F.col("_r") == m + 1).select(group, F.col(value).alias("_cut"))
     kept = (ranked.where(F.col("_r") <= m).join(cut, group, "left")
-            .select(group, "word", (F.col(value) - F.coalesce("_cut", F.lit(0))).alias(value))
-            .where(F.col(value) > 0))
+            .select(group, "word", (F.col(value) - F.coalesce("_cut", F.lit(0))).alias(value)))
     return kept, cut
 
 

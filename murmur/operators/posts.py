@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.compute import with_computed
 from murmur.functions.text import topic_tokens
 
 #: Columns a post-level job may need from a status record.
@@ -84,10 +85,10 @@ def topic_filter(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> D
     posts = first.where(has_text(F.col("text")))
     tokens = F.array_union(topic_tokens(F.col("text")),
                            topic_tokens(F.coalesce(F.col("retweeted_status.text"), F.lit(""))))
-    return (posts.select(
-                F.col("status_id").alias("post_id"),
-                F.col("ingested_at").alias("ts"),
-                F.col("retweeted_status").isNotNull().alias("is_retweet"),
-                resolved_text(F.col("text"), F.col("retweeted_status.text")).alias("text"),
-                phrase_matches(tokens, phrases).alias("phrase_ids"))
-            .where(F.size("phrase_ids") > 0))
+    matched = with_computed(posts, [
+        F.col("status_id").alias("post_id"),
+        F.col("ingested_at").alias("ts"),
+        F.col("retweeted_status").isNotNull().alias("is_retweet"),
+        resolved_text(F.col("text"), F.col("retweeted_status.text")).alias("text"),
+    ], {"phrase_ids": phrase_matches(tokens, phrases)})
+    return matched.where(F.size("phrase_ids") > 0)

@@ -38,7 +38,7 @@ def post_words(posts: DataFrame, stop: list[str]) -> DataFrame:
 
 def trend_words(tokens: Column, rules: list[tuple[str, str, str]]) -> Column:
     """Stem, keep stems of 3+ characters, singularise, de-duplicate."""
-    stems = min_length(stem_words(tokens), MIN_WORD_LENGTH)
+    stems = min_length(stem_words(F.array_distinct(tokens)), MIN_WORD_LENGTH)
     return F.array_distinct(F.transform(stems, lambda s: singularise(s, rules)))
 
 

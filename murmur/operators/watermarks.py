@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.windows import MICROS, bucket_micros
+from murmur.functions.windows import MICROS, bucket_micros, by_window
 
 
 def batch_watermarks(rows: DataFrame, arrival: str, event: str, delay_seconds: int,
@@ -37,11 +37,6 @@ def watermarked_window_sums(rows: DataFrame, arrival: str, event: str, keys: lis
     floor = F.coalesce(F.col("_wm_us") - F.lit(length * MICROS), F.lit(-(2 ** 62)))
     panes = (tagged.groupBy(bucket_micros(event, slide).alias("_pane"), floor.alias("_floor"), *keys)
              .agg(F.sum(weight).alias("_w")))
-    if keys:
-        panes = panes.repartition(*keys)
-    step = slide * MICROS
-    starts = F.sequence(F.col("_pane") - F.lit(length * MICROS - step), F.col("_pane"), F.lit(step))
-    spread = (panes.select(F.explode(starts).alias("_ws"), "_floor", *keys, "_w")
-              .where(F.col("_ws") > F.col("_floor")))
-    out = spread.groupBy("_ws", *keys).agg(F.sum("_w").alias("total"))
+    spread = by_window(panes, keys, length, slide).where(F.col("_ws") > F.col("_floor"))
+    out = spread.groupBy("_block", "_ws", *keys).agg(F.sum("_w").alias("total"))
     return out.select(F.timestamp_micros("_ws").alias("window_start"), *keys, "total")

@@ -5,6 +5,8 @@ A log message is ``topic, partition, offset, timestamp, key, value`` where
 Decoding parses JSON into a VARIANT so that JSON types are checked exactly:
 a message is usable only when it is an object whose ``text`` member is a
 non-empty JSON string, and it is a repost only when ``retweet`` is JSON true.
+The parser ignores what follows a complete value, so a message is parsed as the
+first member of an array whose end must be reached.
 """
 
 from __future__ import annotations
@@ -12,9 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.compute import with_computed
+
 #: Topic the relay jobs write to and the consumers read from.
 DEFAULT_TOPIC = "tweets"
 
+#: Follows each message in the array that is parsed.
+END_MARK = "end of message"
+
 
 def message_id(topic: Column, partition: Column, offset: Column) -> Column:
     """Stable post id of a message: ``topic:partition:offset``."""
@@ -28,7 +35,10 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     offset, ts, text, is_retweet``; ``quarantine`` has ``topic, partition,
     offset, ts, reason`` for every message that could not be used.
     """
-    doc = F.try_parse_json(F.col("value").cast("string"))
+    parsed = with_computed(messages, ["topic", "partition", "offset", "timestamp"], {"pair": F.try_parse_json(
+        F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',"{END_MARK}"]')))})
+    whole = F.try_variant_get("pair", "$[1]", "string") == END_MARK
+    doc = F.when(whole, F.try_variant_get("pair", "$[0]", "variant"))
     doc_type = F.schema_of_variant(doc)
     text = F.try_variant_get(doc, "$.text", "string")
     text_type = F.schema_of_variant(F.try_variant_get(doc, "$.text", "variant"))
@@ -38,7 +48,7 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~doc_type.startswith("OBJECT"), F.lit("not an object"))
               .when(text_type.isNull() | (text_type != "STRING"), F.lit("text missing or not a string"))
               .when(F.length(text) == 0, F.lit("empty text")))
-    staged = messages.select(
+    staged = parsed.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), reason.alias("reason"),
         text.alias("text"),
         F.coalesce((retweet_type == "BOOLEAN") & retweet, F.lit(False)).alias("is_retweet"))

@@ -51,9 +51,20 @@ def first_arrivals(statuses: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["status_id"]))
 
 
-def resolved_stream(statuses: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Stream form of ``resolve_retweets`` (first arrival per status)."""
-    first = first_arrivals(statuses)
+def start_first_arrivals(statuses: DataFrame, output: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Write each status once to a Parquet folder.
+
+    A query has one watermark: repeats are found by arrival time here, so that
+    reports that read the folder can close their windows by event time.
+    """
+    return (first_arrivals(statuses).writeStream.format("parquet").option("path", output)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+
+
+def resolved_stream(first: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Stream form of ``resolve_retweets``, of the first arrival of each status."""
     return (first.where(P.has_text(F.col("text")))
             .select(F.col("status_id").alias("post_id"), F.col("ingested_at").alias("ts"),
                     "created_at", F.col("retweeted_status").isNotNull().alias("is_retweet"),
@@ -75,7 +86,7 @@ def preview_windows(posts: DataFrame, length: str = "10 seconds", slide: str = "
 def start_preview(statuses: DataFrame, checkpoint: str, rows: int = 10,
                   trigger: str = "5 seconds") -> StreamingQuery:
     """Print up to ``rows`` rows of each micro-batch of preview windows."""
-    return (preview_windows(resolved_stream(statuses)).writeStream
+    return (preview_windows(resolved_stream(first_arrivals(statuses))).writeStream
             .format("console").option("numRows", rows).option("truncate", False)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=trigger).start())
@@ -103,17 +114,20 @@ def write_ranked_windows(output: str, k: int = 10):
     return sink
 
 
-def trend_fact_stream(statuses: DataFrame, stop: list[str], rules) -> DataFrame:
-    """Trend facts of a status stream at their post's ``created_at``."""
-    posts = resolved_stream(statuses).select(
+def trend_fact_stream(first: DataFrame, stop: list[str], rules) -> DataFrame:
+    """Trend facts of a stream of first arrivals at their post's ``created_at``."""
+    posts = resolved_stream(first).select(
         "post_id", F.col("created_at").alias("ts"), "is_retweet", "text")
     return TR.facts_of(TR.trend_posts(posts, stop, rules)).withColumnRenamed("ts", "created_at")
 
 
-def start_stream_top_words(statuses: DataFrame, stop: list[str], rules, output: str,
+def start_stream_top_words(first: DataFrame, stop: list[str], rules, output: str,
                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Ten top words per 900 s event-time window; each window written once it closes."""
-    agg = watermarked_top_words(trend_fact_stream(statuses, stop, rules))
+    """Ten top words per 900 s event-time window; each window written once it closes.
+
+    ``first`` streams the folder that ``start_first_arrivals`` writes.
+    """
+    agg = watermarked_top_words(trend_fact_stream(first, stop, rules))
     writer = (agg.writeStream.outputMode("append").foreachBatch(write_ranked_windows(output))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

@@ -29,3 +29,12 @@ def test_estimates_bound_exact_counts(spark):
     for r in approx:
         c = exact.get((r.window_start, r.word), 0)
         assert c <= r.count_estimate <= c + totals[r.window_start] / (m + 1)
+
+
+def test_tied_words_keep_their_windows(spark):
+    at = dt.datetime(2024, 1, 1)
+    tied = spark.createDataFrame([(at, f"w{i:02}", 1) for i in range(20)],
+                                 "ts timestamp, word string, n_hashtags long")
+    found = approx_top_words(tied, k=3, m=8).collect()
+    assert len({r.window_start for r in found}) == 60
+    assert {r.count_estimate for r in found} == {1}

@@ -10,6 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from murmur.operators.watermarks import watermarked_window_sums
+from murmur.sources.tables import STATUS_SCHEMA
 from murmur.streaming import jobs as J
 
 EPOCH = dt.datetime(2024, 1, 1)
@@ -55,3 +56,30 @@ def test_watermarked_windows_stream_equals_batch(spark):
     assert EXPECTED <= batch
     assert {b for b in batch if b[1] == "late"} == set()
     assert {b for b in batch if b[1] != "z"} == EXPECTED
+
+
+def test_top_words_stream_writes_closed_windows_once(spark):
+    """Repeats count once, and a restart leaves the written windows as they are."""
+    root = tempfile.mkdtemp(prefix="murmur-top-words-")
+    once = {"availableNow": True}
+
+    def deliver(*posts):
+        rows = [(i, EPOCH + dt.timedelta(seconds=s), EPOCH + dt.timedelta(seconds=s + 1), text) for i, s, text in posts]
+        frame = spark.createDataFrame(rows, "status_id long, created_at timestamp, ingested_at timestamp, text string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATUS_SCHEMA if f.name not in frame.columns]
+        frame.select("*", *missing).select(STATUS_SCHEMA.names).coalesce(1).write.mode("append").parquet(f"{root}/in")
+
+    def replay():
+        J.start_first_arrivals(J.read_status_stream(spark, f"{root}/in", "parquet"), f"{root}/first",
+                               f"{root}/first-state", once).awaitTermination()
+        J.start_stream_top_words(J.read_status_stream(spark, f"{root}/first", "parquet"), [], [], f"{root}/top",
+                                 f"{root}/top-state", once).awaitTermination()
+        return sorted((r.window_start, r.rank, r.word, r.total_count)
+                      for r in spark.read.parquet(f"{root}/top").collect())
+
+    deliver((1, 0, "cat cat dog #x #y"), (1, 0, "cat cat dog #x #y"), (2, 0, "dog"))
+    deliver((3, 7200, "bird"))
+    found = replay()
+    assert len(found) == 120
+    assert {row[1:] for row in found} == {(1, "dog", 3), (2, "cat", 2)}
+    assert replay() == found
