@@ -85,10 +85,11 @@ def topic_filter(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> D
     posts = first.where(has_text(F.col("text")))
     tokens = F.array_union(topic_tokens(F.col("text")),
                            topic_tokens(F.coalesce(F.col("retweeted_status.text"), F.lit(""))))
-    matched = with_computed(posts, [
+    matched = with_computed(posts, ["status_id", "ingested_at", "text", "retweeted_status"],
+                            {"phrase_ids": phrase_matches(tokens, phrases)})
+    return matched.where(F.size("phrase_ids") > 0).select(
         F.col("status_id").alias("post_id"),
         F.col("ingested_at").alias("ts"),
         F.col("retweeted_status").isNotNull().alias("is_retweet"),
         resolved_text(F.col("text"), F.col("retweeted_status.text")).alias("text"),
-    ], {"phrase_ids": phrase_matches(tokens, phrases)})
-    return matched.where(F.size("phrase_ids") > 0)
+        "phrase_ids")
