@@ -1,11 +1,10 @@
-"""Compile small configuration tables into literal Spark expressions.
+"""Compile configuration tables into literal Spark expressions.
 
 Stop lists, the sentiment lexicon, singular rules and tracked phrases are
-settings, not data: they hold tens to hundreds of rows and do not grow with
-the posts.  Each is normalised with Spark, then fetched with a hard row bound
-and turned into literals (hash-set lookups, maps, CASE chains).  Per-post
-work can then run as narrow, shuffle-free expressions that also work on
-streams.  A table over its bound raises instead of being silently cut.
+settings that people keep, not data: they do not grow with the posts.  Each is
+normalised with Spark, then fetched and turned into literals (hash sets, hashed
+tables, CASE chains).  Per-post work can then run as narrow, shuffle-free
+expressions that also work on streams, at one cost per word for any list length.
 """
 
 from __future__ import annotations
@@ -17,19 +16,6 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import UNICODE_SPACE_CLASS, topic_tokens
 
-#: Largest configuration table that is compiled into an expression.
-MAX_INLINE_ROWS = 50_000
-
-
-def bounded_rows(df: DataFrame, what: str, limit: int = MAX_INLINE_ROWS) -> list:
-    """Fetch at most ``limit`` rows of a settings table, or fail loudly."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"{what} holds more than {limit} rows; it is meant to be a small "
-            f"settings table that compiles into the query plan")
-    return rows
-
 
 def strip_unicode_space(c: Column) -> Column:
     """Remove white space (Unicode sense) from both ends of a string."""
@@ -46,13 +32,12 @@ def stop_set(stop_words: DataFrame) -> list[str]:
     words = (stop_words.select(entry.alias("w"))
              .where(F.col("w").isNotNull() & (F.length("w") > 0))
              .distinct())
-    return sorted(r.w for r in bounded_rows(words, "stop list"))
+    return sorted(r.w for r in words.collect())
 
 
 def singular_rule_list(rules: DataFrame) -> list[tuple[str, str, str]]:
     """Rules as ``(kind, match, replacement)`` in ascending ``rule_order``."""
-    rows = bounded_rows(rules.select("rule_order", "kind", "match", "replacement"),
-                        "singular rule table")
+    rows = rules.select("rule_order", "kind", "match", "replacement").collect()
     return [(r.kind, r.match, r.replacement)
             for r in sorted(rows, key=lambda r: r.rule_order)]
 
@@ -69,20 +54,6 @@ class Lexicon:
     intensities: dict[str, float] = field(default_factory=dict)
     negations: list[str] = field(default_factory=list)
 
-    @staticmethod
-    def _map(values: dict[str, float]) -> Column:
-        if not values:
-            return F.create_map().cast("map<string,double>")
-        keys = sorted(values)
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                 F.array(*[F.lit(float(values[k])) for k in keys]))
-
-    def score_map(self) -> Column:
-        return self._map(self.scores)
-
-    def intensity_map(self) -> Column:
-        return self._map(self.intensities)
-
 
 def lexicon_from_table(lexicon: DataFrame) -> Lexicon:
     polar = (lexicon.where((F.col("kind") == "polar") & F.col("polarity").isNotNull())
@@ -91,14 +62,14 @@ def lexicon_from_table(lexicon: DataFrame) -> Lexicon:
             .groupBy("word").agg(F.avg("intensity").alias("v")))
     negs = lexicon.where(F.col("kind") == "negation").select("word").distinct()
     return Lexicon(
-        scores={r.word: r.v for r in bounded_rows(polar, "lexicon")},
-        intensities={r.word: r.v for r in bounded_rows(mods, "modifier list")},
-        negations=sorted(r.word for r in bounded_rows(negs, "negation list")),
+        scores={r.word: r.v for r in polar.collect()},
+        intensities={r.word: r.v for r in mods.collect()},
+        negations=sorted(r.word for r in negs.collect()),
     )
 
 
 def phrase_list(phrases: DataFrame) -> list[tuple[int, list[str]]]:
     """Tracked phrases as ``(phrase_id, distinct words)``; word-less phrases dropped."""
     words = phrases.select("phrase_id", F.array_distinct(topic_tokens("phrase")).alias("words"))
-    rows = bounded_rows(words.where(F.size("words") > 0), "tracked phrase list")
+    rows = words.where(F.size("words") > 0).collect()
     return sorted((r.phrase_id, sorted(r.words)) for r in rows)

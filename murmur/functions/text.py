@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from murmur.functions.hashed import hashed_lookup
+
 # Unicode white space as Python's ``str.isspace`` defines it: tab, line feed,
 # vertical tab, form feed, carriage return, the four information separators
 # U+001C..U+001F, space, next line, no-break space, ogham space mark,
@@ -106,14 +108,11 @@ def topic_tokens(text: Column | str) -> Column:
 
 
 def drop_stop_words(tokens: Column, stop_words: list[str]) -> Column:
-    """Remove tokens equal to a stop entry; order and repeats are kept.
-
-    ``isin`` over a literal list becomes a hash-set lookup (InSet) once the
-    list passes Spark's small-list threshold.
-    """
+    """Remove tokens equal to a stop entry; order and repeats are kept."""
     if not stop_words:
         return tokens
-    return F.filter(tokens, lambda t: ~t.isin(stop_words))
+    entry = hashed_lookup(dict.fromkeys(stop_words, 1.0))
+    return F.filter(tokens, lambda t: entry(t).isNull())
 
 
 def min_length(tokens: Column, n: int) -> Column:

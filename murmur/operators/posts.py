@@ -54,13 +54,16 @@ def resolve_retweets(statuses: DataFrame, extra: list[str] | None = None) -> Dat
                     *extra))
 
 
+def inside_box(west: float = -180.0, south: float = -90.0, east: float = 180.0, north: float = 90.0) -> Column:
+    """Whether a row's point lies in the box, bounds included; null without a point."""
+    return F.col("coordinates.lon").between(west, east) & F.col("coordinates.lat").between(south, north)
+
+
 def bounding_box_filter(posts: DataFrame, west: float = -180.0, south: float = -90.0,
                         east: float = 180.0, north: float = 90.0) -> DataFrame:
-    """Posts whose point lies in the box, bounds included; no point, no row."""
-    lon, lat = F.col("coordinates.lon"), F.col("coordinates.lat")
-    inside = (F.col("coordinates").isNotNull() & lon.isNotNull() & lat.isNotNull()
-              & lon.between(west, east) & lat.between(south, north))
-    return posts.where(inside).select("post_id", lon.alias("lon"), lat.alias("lat"))
+    """``post_id, lon, lat`` of the posts inside the box; no point, no row."""
+    return posts.where(inside_box(west, south, east, north)).select(
+        "post_id", F.col("coordinates.lon").alias("lon"), F.col("coordinates.lat").alias("lat"))
 
 
 def phrase_matches(tokens: Column, phrases: list[tuple[int, list[str]]]) -> Column:
@@ -81,7 +84,11 @@ def topic_filter(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> D
     A post's tokens are those of its own text and of the original's text;
     matching ignores case, punctuation and word order.
     """
-    first = first_deliveries(statuses, ["created_at", "text", "retweeted_status"])
+    return matching_posts(first_deliveries(statuses, ["created_at", "text", "retweeted_status"]), phrases)
+
+
+def matching_posts(first: DataFrame, phrases: list[tuple[int, list[str]]]) -> DataFrame:
+    """``topic_filter`` of a table or stream that holds one delivery of each status."""
     posts = first.where(has_text(F.col("text")))
     tokens = F.array_union(topic_tokens(F.col("text")),
                            topic_tokens(F.coalesce(F.col("retweeted_status.text"), F.lit(""))))

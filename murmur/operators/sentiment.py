@@ -7,7 +7,7 @@ Enrichment happens once per message, before any windowing.
 Polarity: for each token with a lexicon score ``s`` -- ``-0.5 s`` after a
 negation, ``intensity * s`` after a modifier, else ``s`` -- clamped to
 [-1, 1]; the post's polarity is the mean over scored tokens, 0.0 if none.
-The lexicon is compiled into literal maps, so scoring is a per-row array
+The lexicon is compiled into literal tables, so scoring is a per-row array
 expression with no join and no shuffle.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.compute import with_computed
+from murmur.functions.hashed import hashed_lookup
 from murmur.functions.lookups import Lexicon
 from murmur.functions.text import (clean_strip_hashtags, drop_stop_words,
                                    hashtags_by_pattern, min_length, space_tokens)
@@ -31,17 +32,16 @@ NEGATION_FACTOR = -0.5
 
 def polarity(tokens: Column, lexicon: Lexicon) -> Column:
     """Mean clamped lexicon score of ``tokens`` (0.0 when nothing scores)."""
-    scores, intensities = lexicon.score_map(), lexicon.intensity_map()
+    score, intensity = hashed_lookup(lexicon.scores), hashed_lookup(lexicon.intensities)
     negations = lexicon.negations
 
     def scored(t, i):
-        s = F.element_at(scores, t)
+        s = score(t)
         prev = F.element_at(tokens, F.greatest(i, F.lit(1)))
         negated = prev.isin(negations) if negations else F.lit(False)
         factor = (F.when(i == 0, F.lit(1.0))
                   .when(negated, F.lit(NEGATION_FACTOR))
-                  .when(F.map_contains_key(intensities, prev), F.element_at(intensities, prev))
-                  .otherwise(F.lit(1.0)))
+                  .otherwise(F.coalesce(intensity(prev), F.lit(1.0))))
         return F.when(s.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s * factor)))
 
     values = F.filter(F.transform(tokens, scored), lambda v: v.isNotNull())
@@ -98,7 +98,7 @@ def post_hashtag_pairs(tokenised: DataFrame) -> DataFrame:
             .select("post_id", F.explode(F.array_distinct("hashtags")).alias("hashtag"), "polarity"))
 
 
-def _fact_measures() -> dict[str, Column]:
+def fact_measures() -> dict[str, Column]:
     n = F.col("n_hashtags")
     return {
         "facts": F.sum(n),
@@ -110,7 +110,7 @@ def _fact_measures() -> dict[str, Column]:
 
 def word_polarity_sums(tokenised: DataFrame) -> DataFrame:
     """``word, facts, polarity_sum, retweets, rank`` over the whole log."""
-    m = _fact_measures()
+    m = fact_measures()
     sums = post_word_rows(tokenised).groupBy("word").agg(
         m["facts"].alias("facts"), m["polarity_sum"].alias("polarity_sum"),
         m["retweets"].alias("retweets"))
@@ -193,7 +193,11 @@ def top_vocabulary_filter(tokenised: DataFrame, facts: DataFrame, size: int = 10
 def sentiment_window_report(tokenised: DataFrame, length: int = 300, slide: int = 30
                             ) -> DataFrame:
     """Per window and word: facts, polarity sum, reposts, posts and rank."""
-    sums = sliding_sums(post_word_rows(tokenised), "ts", ["word"], _fact_measures(), length, slide)
+    return ranked_window_words(sliding_sums(post_word_rows(tokenised), "ts", ["word"], fact_measures(), length, slide))
+
+
+def ranked_window_words(sums: DataFrame) -> DataFrame:
+    """Add each word's rank by facts within its window."""
     ranked = rank_all_within(sums, ["window_start"], [F.desc("facts"), F.asc("word")])
     return ranked.select("window_start", "window_end", "word", "facts", "polarity_sum",
                          "retweets", "posts", "rank")
@@ -236,3 +240,20 @@ def window_message_counts(messages: DataFrame, length: int = 300, slide: int = 3
     sums = sliding_sums(messages.select("timestamp"), "timestamp", [],
                         {"messages": F.count(F.lit(1))}, length, slide)
     return sums.select("window_start", "window_end", "messages")
+
+
+def phrase_polarity(matched: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``ts, phrase_id, is_retweet, polarity`` for each phrase that a post matches."""
+    scored = with_computed(matched, ["ts", "is_retweet", "phrase_ids"], {"clean_text": clean_strip_hashtags("text")})
+    scored = with_computed(scored, ["ts", "is_retweet", "phrase_ids"], {
+        "polarity": polarity(space_tokens("clean_text"), lexicon)})
+    return scored.select("ts", F.explode("phrase_ids").alias("phrase_id"), "is_retweet", "polarity")
+
+
+def phrase_measures() -> dict[str, Column]:
+    return {"posts": F.count(F.lit(1)), "retweets": F.count_if("is_retweet"), "polarity_sum": F.sum("polarity")}
+
+
+def mean_phrase_polarity(sums: DataFrame) -> DataFrame:
+    return sums.select("window_start", "window_end", "phrase_id", "posts", "retweets",
+                       (F.col("polarity_sum") / F.col("posts")).alias("mean_polarity"))

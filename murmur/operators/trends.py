@@ -42,10 +42,11 @@ def trend_words(tokens: Column, rules: list[tuple[str, str, str]]) -> Column:
     return F.array_distinct(F.transform(stems, lambda s: singularise(s, rules)))
 
 
-def trend_posts(posts: DataFrame, stop: list[str], rules: list[tuple[str, str, str]]) -> DataFrame:
-    """One row per post with words: ``post_id, ts, is_retweet, words, hashtags``."""
+def trend_posts(posts: DataFrame, stop: list[str], rules: list[tuple[str, str, str]],
+                extra: list[str] | None = None) -> DataFrame:
+    """One row per post with words: ``post_id, ts, is_retweet, *extra, words, hashtags``."""
     tokens = candidate_tokens(clean_keep_hashtags("text"), stop)
-    out = with_computed(posts, ["post_id", "ts", "is_retweet"], {
+    out = with_computed(posts, ["post_id", "ts", "is_retweet", *(extra or [])], {
         "words": trend_words(tokens, rules), "hashtags": hashtags_by_token("text")})
     return out.where(F.size("words") > 0)
 
@@ -67,9 +68,9 @@ def facts_of(trend_post_rows: DataFrame) -> DataFrame:
     ).select("post_id", "ts", "word", F.explode("hashtags").alias("hashtag"), "is_retweet")
 
 
-def post_word_weights(trend_post_rows: DataFrame) -> DataFrame:
-    """``post_id, ts, is_retweet, word, n_hashtags``: one row per (post, word)."""
-    return trend_post_rows.select("post_id", "ts", "is_retweet",
+def post_word_weights(trend_post_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """``post_id, ts, is_retweet, *extra, word, n_hashtags``: one row per (post, word)."""
+    return trend_post_rows.select("post_id", "ts", "is_retweet", *(extra or []),
                                   F.explode("words").alias("word"),
                                   F.size("hashtags").cast("long").alias("n_hashtags"))
 
@@ -126,6 +127,19 @@ def breakdown_json(breakdown: DataFrame) -> DataFrame:
     return breakdown.select("word", F.to_json(doc).alias("json"))
 
 
+def window_breakdown_json(breakdown: DataFrame) -> DataFrame:
+    """``window_start, window_end, rank, word, json`` of windowed breakdowns."""
+    doc = F.struct("word", "total_count", F.col("breakdown").alias("hashtags"))
+    return breakdown.select("window_start", "window_end", "rank", "word", F.to_json(doc).alias("json"))
+
+
+def hashtag_breakdown(counts: DataFrame) -> DataFrame:
+    """``hashtag, total_count, breakdown`` from ``word_hashtag_counts``, by word and repost flag."""
+    return counts.groupBy("hashtag").agg(
+        F.sum("count").alias("total_count"),
+        F.array_sort(F.collect_list(F.struct("word", "is_retweet", "count"))).alias("breakdown"))
+
+
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """``rank, word, total_count``: the ``k`` words with most facts."""
     top = top_k_within(counts, [], [F.desc("total_count"), F.asc("word")], k)
@@ -221,7 +235,59 @@ def trend_breakdown_windows(trend_post_rows: DataFrame, k: int = 10, length: int
     facts = facts_of(trend_post_rows).join(ranked_words, "word", "left_semi")
     detail = sliding_sums(facts, "ts", ["word", "hashtag", "is_retweet"],
                           {"count": F.count(F.lit(1))}, length, slide)
+    return _breakdowns_of(top, detail)
+
+
+def ranked_breakdowns(detail: DataFrame, k: int = 10) -> DataFrame:
+    """As ``trend_breakdown_windows``, from the window counts of every word, hashtag and flag."""
+    totals = detail.groupBy("window_start", "word").agg(F.sum("count").alias("total_count"))
+    top = top_k_within(totals, ["window_start"], [F.desc("total_count"), F.asc("word")], k)
+    return _breakdowns_of(top, detail)
+
+
+def _breakdowns_of(top: DataFrame, detail: DataFrame) -> DataFrame:
     picked = detail.join(top.select("window_start", "word", "rank"), ["window_start", "word"])
     nested = nest_breakdown(picked, ["window_start", "window_end", "rank", "word"])
     return nested.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"),
                          "word", "total_count", "breakdown")
+
+
+def rising_words(trend_post_rows: DataFrame, k: int = 10, length: int = 900, slide: int = 15) -> DataFrame:
+    """Words whose share of all facts grew most since the window one length earlier.
+
+    Shares are compared over their common denominator, so rounding decides no
+    rank.  Windows without facts one length earlier give no rows.
+    """
+    counts = windowed_word_counts(trend_post_rows, length, slide).select("window_start", "word", "total_count")
+    later = F.col("window_start") + F.make_dt_interval(secs=F.lit(length))
+    base = counts.select(later.alias("window_start"), "word", F.col("total_count").alias("base_count"))
+    # A post lies in one pane, so the sums per window need no words.
+    sums = sliding_sums(trend_post_rows, "ts", [], {"facts": F.sum(F.size("words").cast("long") * F.size("hashtags"))},
+                        length, slide).select("window_start", "facts")
+    base_sums = sums.select(later.alias("window_start"), F.col("facts").alias("base_facts"))
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    both = (counts.join(base, ["window_start", "word"], "left").fillna(0, ["base_count"])
+            .join(sums.join(base_sums, "window_start"), "window_start")
+            .withColumn("gain", exact("total_count") * exact("base_facts") - exact("base_count") * exact("facts")))
+    top = top_k_within(both.where("gain > 0"), ["window_start"], [F.desc("gain"), F.asc("word")], k)
+    growth = F.col("total_count") / F.col("facts") - F.col("base_count") / F.col("base_facts")
+    return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "total_count", "base_count",
+                      growth.alias("growth"))
+
+
+def top_word_corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
+    """What differs between two rankings ``window_start, rank, word, total_count``."""
+    side = lambda df, name: df.select("window_start", "word", F.col("rank").alias(f"{name}_rank"),
+                                      F.col("total_count").alias(f"{name}_count"))
+    both = side(published, "published").join(side(complete, "corrected"), ["window_start", "word"], "full")
+    same = (F.col("published_rank").eqNullSafe(F.col("corrected_rank"))
+            & F.col("published_count").eqNullSafe(F.col("corrected_count")))
+    return both.where(~same)
+
+
+def corrected_top_words(published: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Apply ``top_word_corrections``; applying them again changes nothing."""
+    kept = published.join(corrections.select("window_start", "word"), ["window_start", "word"], "left_anti")
+    added = corrections.where("corrected_rank is not null").select(
+        "window_start", F.col("corrected_rank").alias("rank"), "word", F.col("corrected_count").alias("total_count"))
+    return kept.select(added.columns).unionByName(added)

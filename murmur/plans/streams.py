@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.lookups import lexicon_from_table, phrase_list, singular_rule_list, stop_set
+from murmur.functions.windows import sliding_sums
 from murmur.operators import posts as P
 from murmur.operators import sentiment as SE
 from murmur.operators import trends as TR
@@ -29,15 +30,16 @@ def preview_text_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.preview_windows(P.resolve_retweets(Tables(spark, data_dir).statuses))
 
 
+def _trend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return TR.trend_posts(P.resolve_retweets(t.statuses), stop_set(t.stop_words),
+                          singular_rule_list(t.singular_rules), ["created_at"])
+
+
 def stream_top_words(spark: SparkSession, data_dir: str, delay_seconds: int = 600,
                      k: int = 10) -> DataFrame:
     """Top words per 900 s event-time window every 15 s, late facts cut by a watermark."""
-    t = Tables(spark, data_dir)
-    posts = P.resolve_retweets(t.statuses)
-    rows = TR.trend_posts(posts.select("post_id", "ts", "is_retweet", "text"),
-                          stop_set(t.stop_words), singular_rule_list(t.singular_rules))
-    created = posts.select("post_id", "created_at")
-    weights = TR.post_word_weights(rows).join(created, "post_id")
+    weights = TR.post_word_weights(_trend_posts(spark, data_dir), ["created_at"])
     sums = watermarked_window_sums(weights, "ts", "created_at", ["word"], "n_hashtags",
                                    delay_seconds, 900, 15, 5)
     top = top_k_within(sums.withColumnRenamed("total", "total_count"), ["window_start"],
@@ -46,6 +48,20 @@ def stream_top_words(spark: SparkSession, data_dir: str, delay_seconds: int = 60
                       "total_count")
 
 
+def trend_corrections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What late posts change in the top words that the stream gave for each window."""
+    posts = _trend_posts(spark, data_dir).withColumn("ts", F.col("created_at"))
+    return TR.top_word_corrections(stream_top_words(spark, data_dir, k=k), TR.top_words_by_window(posts, k))
+
+
+def topic_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, reposts and mean polarity per tracked phrase and 300 s window every 30 s."""
+    t = Tables(spark, data_dir)
+    matched = P.topic_filter(t.statuses, phrase_list(t.tracked_phrases))
+    rows = SE.phrase_polarity(matched, lexicon_from_table(t.sentiment_lexicon))
+    return SE.mean_phrase_polarity(sliding_sums(rows, "ts", ["phrase_id"], SE.phrase_measures(), 300, 30))
+
+
 def stream_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 300 s window every 30 s and word: polarity count, mean, deviation, variance."""
     t = Tables(spark, data_dir)
@@ -64,8 +80,7 @@ def relay_posts_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log messages for geolocated posts inside the whole-globe box."""
     posts = P.resolve_retweets(Tables(spark, data_dir).statuses, extra=["coordinates"])
-    kept = P.bounding_box_filter(posts).select("post_id")
-    return J.relay_messages(posts.join(kept, "post_id", "left_semi"))
+    return J.relay_messages(posts.where(P.inside_box()))
 
 
 def live_log_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +90,11 @@ def live_log_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     a broker, ``read_log_stream(servers=...)`` subscribes from the latest
     offsets instead.
     """
-    name = f"log_consumer_{uuid.uuid4().hex[:8]}"
+    root = f"{checkpoint_dir(spark)}/log-consumer-{uuid.uuid4().hex}"
     stream = J.read_log_stream(spark, path=table_path(data_dir, "post_messages"))
     posts, _ = LOG.decode_messages(stream)
-    query = (posts.writeStream.format("memory").queryName(name)
-             .option("checkpointLocation", f"{checkpoint_dir(spark)}/{name}")
+    query = (posts.writeStream.format("parquet").option("path", f"{root}/posts")
+             .option("checkpointLocation", f"{root}/state")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.table(name)
+    return spark.read.schema(posts.schema).parquet(f"{root}/posts")

@@ -208,3 +208,18 @@ def approx_top_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """About ten top words per 900 s window every 15 s, from bounded summaries."""
     from murmur.operators.heavy_hitters import approx_top_words
     return approx_top_words(TR.post_word_weights(trend_post_rows(spark, data_dir)))
+
+
+def trend_breakdown_json_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed breakdowns as one JSON document per top word."""
+    return TR.window_breakdown_json(trend_breakdown_windows(spark, data_dir))
+
+
+def hashtag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: total facts and the sorted word x repost breakdown."""
+    return TR.hashtag_breakdown(word_hashtag_counts(spark, data_dir))
+
+
+def rising_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten words per window whose share of all facts grew most since the 900 s before."""
+    return TR.rising_words(trend_post_rows(spark, data_dir))

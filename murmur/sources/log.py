@@ -28,12 +28,10 @@ def message_id(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat_ws(":", topic, partition.cast("string"), offset.cast("string"))
 
 
-def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into decoded posts and quarantined messages.
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Every message as ``topic, partition, offset, ts, reason, text, is_retweet``.
 
-    Returns ``(posts, quarantine)``.  ``posts`` has ``post_id, partition,
-    offset, ts, text, is_retweet``; ``quarantine`` has ``topic, partition,
-    offset, ts, reason`` for every message that could not be used.
+    ``reason`` says why a message cannot be used, and is null for posts.
     """
     parsed = with_computed(messages, ["topic", "partition", "offset", "timestamp"], {"pair": F.try_parse_json(
         F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',"{END_MARK}"]')))})
@@ -48,10 +46,20 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~doc_type.startswith("OBJECT"), F.lit("not an object"))
               .when(text_type.isNull() | (text_type != "STRING"), F.lit("text missing or not a string"))
               .when(F.length(text) == 0, F.lit("empty text")))
-    staged = parsed.select(
+    return parsed.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), reason.alias("reason"),
         text.alias("text"),
         F.coalesce((retweet_type == "BOOLEAN") & retweet, F.lit(False)).alias("is_retweet"))
+
+
+def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split messages into decoded posts and quarantined messages.
+
+    Returns ``(posts, quarantine)``.  ``posts`` has ``post_id, partition,
+    offset, ts, text, is_retweet``; ``quarantine`` has ``topic, partition,
+    offset, ts, reason`` for every message that could not be used.
+    """
+    staged = parse_messages(messages)
     posts = staged.where(F.col("reason").isNull()).select(
         message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("post_id"),
         "partition", "offset", "ts", "text", "is_retweet")

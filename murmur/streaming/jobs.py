@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions.lookups import Lexicon
-from murmur.functions.text import topic_tokens
 from murmur.operators import posts as P
 from murmur.operators import sentiment as SE
 from murmur.operators import trends as TR
@@ -15,9 +14,6 @@ from murmur.operators.ranking import top_k_within
 from murmur.sources import log as LOG
 from murmur.sources.tables import MESSAGE_SCHEMA, STATUS_SCHEMA
 
-#: How long a status may be re-delivered after its first arrival.
-REDELIVERY_HORIZON = "6 hours"
-
 
 def read_status_stream(spark: SparkSession, path: str, fmt: str = "json",
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,17 +42,18 @@ def read_log_stream(spark: SparkSession, path: str | None = None, servers: str |
 
 
 def first_arrivals(statuses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a status within the re-delivery horizon."""
-    return (statuses.withWatermark("ingested_at", REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(["status_id"]))
+    """Drop repeated deliveries of a status, however late they come.
+
+    The state keeps every ``status_id``; long streams need a state store on disk.
+    """
+    return statuses.dropDuplicates(["status_id"])
 
 
 def start_first_arrivals(statuses: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Write each status once to a Parquet folder.
 
-    A query has one watermark: repeats are found by arrival time here, so that
-    reports that read the folder can close their windows by event time.
+    Reports that read the folder need not look for repeats themselves.
     """
     return (first_arrivals(statuses).writeStream.format("parquet").option("path", output)
             .option("checkpointLocation", checkpoint)
@@ -83,15 +80,6 @@ def preview_windows(posts: DataFrame, length: str = "10 seconds", slide: str = "
                         "post_id", "text")
 
 
-def start_preview(statuses: DataFrame, checkpoint: str, rows: int = 10,
-                  trigger: str = "5 seconds") -> StreamingQuery:
-    """Print up to ``rows`` rows of each micro-batch of preview windows."""
-    return (preview_windows(resolved_stream(first_arrivals(statuses))).writeStream
-            .format("console").option("numRows", rows).option("truncate", False)
-            .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=trigger).start())
-
-
 # ---------------------------------------------------------------- trends
 
 
@@ -151,21 +139,33 @@ def word_polarity_windows(facts: DataFrame, length: str = "300 seconds",
         F.stddev_samp("polarity").alias("stdev"), F.var_samp("polarity").alias("variance"))
 
 
-def start_stream_word_polarity(messages: DataFrame, lexicon: Lexicon, stop: list[str],
-                               output_table: str, checkpoint: str, quarantine_path: str,
-                               trigger: dict | None = None) -> list[StreamingQuery]:
-    """Update per-window word statistics as messages arrive; keep undecodable ones aside."""
-    posts, bad = LOG.decode_messages(messages)
-    facts = SE.sentiment_facts(SE.tokenised_posts(SE.enriched_posts(posts, lexicon), stop))
-    stats = (word_polarity_windows(facts).writeStream.outputMode("update")
-             .format("memory").queryName(output_table)
-             .option("checkpointLocation", f"{checkpoint}/stats"))
-    dropped = (bad.writeStream.format("parquet").option("path", quarantine_path)
-               .option("checkpointLocation", f"{checkpoint}/quarantine"))
+def start_stream_word_polarity(messages: DataFrame, lexicon: Lexicon, stop: list[str], output: str,
+                               checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Update per-window word statistics as messages arrive; keep undecodable ones aside.
+
+    ``latest_word_polarity`` reads the statistics; ``<output>/undecodable`` holds
+    the messages that were dropped.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/stats/batch_id={batch_id}")
+
+    _, bad = LOG.decode_messages(messages)
+    stats = (word_polarity_windows(sentiment_fact_stream(messages, lexicon, stop)).writeStream.outputMode("update")
+             .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stats"))
+    dropped = (bad.writeStream.format("parquet").option("path", f"{output}/undecodable")
+               .option("checkpointLocation", f"{checkpoint}/undecodable"))
     trig = trigger or {"processingTime": "1 second"}
     return [stats.trigger(**trig).start(), dropped.trigger(**trig).start()]
 
 
+def latest_word_polarity(spark: SparkSession, output: str) -> DataFrame:
+    """Each window and word as its last update left it."""
+    updates = spark.read.parquet(f"{output}/stats")
+    values = [c for c in updates.columns if c not in ("window_start", "word", "batch_id")]
+    return (updates.groupBy("window_start", "word").agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+            .select("window_start", "word", "last.*"))
+
+
 # ---------------------------------------------------------------- relays
 
 
@@ -177,14 +177,7 @@ def relay_messages(posts: DataFrame) -> DataFrame:
 
 def matched_stream(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> DataFrame:
     """Stream form of the topic filter."""
-    first = first_arrivals(statuses).where(P.has_text(F.col("text")))
-    tokens = F.array_union(topic_tokens(F.col("text")),
-                           topic_tokens(F.coalesce(F.col("retweeted_status.text"), F.lit(""))))
-    return (first.select(F.col("status_id").alias("post_id"),
-                         F.col("retweeted_status").isNotNull().alias("is_retweet"),
-                         P.resolved_text(F.col("text"), F.col("retweeted_status.text")).alias("text"),
-                         P.phrase_matches(tokens, phrases).alias("phrase_ids"))
-            .where(F.size("phrase_ids") > 0))
+    return P.matching_posts(first_arrivals(statuses), phrases)
 
 
 def start_relay(messages: DataFrame, checkpoint: str, servers: str | None = None,

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.functions.lookups import lexicon_from_table, stop_set
+from murmur.functions.text import drop_stop_words
 from murmur.operators import trends as TR
+from murmur.operators.sentiment import polarity
+
+EPOCH = dt.datetime(2024, 1, 1)
 
 POST_SCHEMA = "post_id bigint, ts timestamp, is_retweet boolean, words array<string>, hashtags array<string>"
 
 
 def _posts(spark, rows):
-    import datetime as dt
-    base = dt.datetime(2024, 1, 1)
     return spark.createDataFrame(
-        [(pid, base + dt.timedelta(seconds=sec), rt, w, h) for pid, sec, rt, w, h in rows],
+        [(pid, EPOCH + dt.timedelta(seconds=sec), rt, w, h) for pid, sec, rt, w, h in rows],
         POST_SCHEMA)
 
 
@@ -131,3 +138,60 @@ def test_window_counts_match_brute_force(spark):
     for r in top:
         expect = sorted(by_window[r.window_start], key=lambda x: (-x.total_count, x.word))
         assert expect[r.rank - 1].word == r.word
+
+
+def test_word_lists_may_be_long(spark):
+    """60,000 entries work like a few."""
+    names = spark.range(60_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    stop = stop_set(names.withColumn("list", F.lit("english")))
+    lexicon = lexicon_from_table(names.select("word", F.lit("polar").alias("kind"), F.lit(0.25).alias("polarity"),
+                                              F.lit(None).cast("double").alias("intensity")))
+    post = spark.createDataFrame([(["w59999", "free"],)], "tokens array<string>")
+    row = post.select(drop_stop_words(F.col("tokens"), stop).alias("kept"), polarity(F.col("tokens"), lexicon).alias("p")).first()
+    assert (row.kept, row.p) == (["free"], 0.25)
+
+
+def test_hashtag_breakdown(spark):
+    facts = spark.createDataFrame(
+        [("a", "hi", "#hi", False), ("a", "there", "#hi", False), ("b", "hi", "#hi", False), ("b", "hi", "#ho", False),
+         ("c", "yo", "", True)], "post_id string, word string, hashtag string, is_retweet boolean")
+    got = {r.hashtag: (r.total_count, [tuple(b) for b in r.breakdown])
+           for r in TR.hashtag_breakdown(TR.word_hashtag_counts(facts)).collect()}
+    assert got == {"#hi": (3, [("hi", False, 2), ("there", False, 1)]), "#ho": (1, [("hi", False, 1)]),
+                   "": (1, [("yo", True, 1)])}
+
+
+def test_rising_words_match_brute_force(spark):
+    rng = random.Random(4)
+    posts = [(i, rng.randrange(60), rng.sample("abcdef", rng.randint(1, 3)), ["#x", "#y"][:rng.randint(1, 2)])
+             for i in range(60)]
+    frame = spark.createDataFrame([(i, EPOCH + dt.timedelta(seconds=s), False, w, h) for i, s, w, h in posts],
+                                  "post_id long, ts timestamp, is_retweet boolean, words array<string>, hashtags array<string>")
+    got = {(int((r.window_start - EPOCH).total_seconds()), r.rank, r.word, r.total_count, r.base_count, round(r.growth, 9))
+           for r in TR.rising_words(frame, 2, 20, 5).collect()}
+
+    def counts(start):
+        return Counter(w for _, s, words, tags in posts if start <= s < start + 20 for w in words for _ in tags)
+
+    expected = set()
+    for start in range(-20, 80, 5):
+        now, base = counts(start), counts(start - 20)
+        if now and base:
+            growth = {w: Fraction(now[w], now.total()) - Fraction(base[w], base.total()) for w in now}
+            best = sorted((w for w in now if growth[w] > 0), key=lambda w: (-growth[w], w))[:2]
+            expected |= {(start, i + 1, w, now[w], base[w], round(float(growth[w]), 9)) for i, w in enumerate(best)}
+    assert got == expected
+
+
+def test_corrections_complete_the_published_words(spark):
+    ranked = lambda rows: spark.createDataFrame(
+        [(EPOCH + dt.timedelta(seconds=s), r, w, n) for s, r, w, n in rows],
+        "window_start timestamp, rank int, word string, total_count long")
+    published = ranked([(0, 1, "a", 5), (0, 2, "b", 3), (15, 1, "a", 1)])
+    complete = ranked([(0, 1, "a", 5), (0, 2, "c", 4), (15, 1, "a", 2), (30, 1, "d", 1)])
+    changes = TR.top_word_corrections(published, complete)
+    assert sorted((r.word, r.published_rank, r.corrected_rank) for r in changes.collect() if r.word != "a") == [
+        ("b", 2, None), ("c", None, 2), ("d", None, 1)]
+    once = TR.corrected_top_words(published, changes)
+    for result in (once, TR.corrected_top_words(once, changes)):
+        assert sorted(map(tuple, result.select(complete.columns).collect())) == sorted(map(tuple, complete.collect()))
