@@ -1,13 +1,12 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by comparing all windows of 50 words.
 
-Only suffixes at content-selected positions are kept: those where the hash of
-the next words is the smallest in a window (a minimiser).  Equal passages of 50
-words select equal positions, so each has at least one of its suffixes in the
-array.  Suffixes are sorted by the words that follow, each is compared with its
-neighbours in that order, and matches are extended to the left and right.
+A document's repeated words are those of its windows that another document has
+too.  Most windows occur once, so they are sifted first: each window has a seed,
+the 16-word phrase in it whose hash is the smallest.  Equal windows have equal
+seeds, so only windows whose seed occurs in several documents are compared.
 
-Very frequent passages are split into groups of bounded size before sorting;
-every group still holds thousands of neighbours.
+Both steps keep the smallest and largest document of a key, which aggregates
+before the shuffle: a line that all documents have costs no more than others.
 """
 
 from __future__ import annotations
@@ -21,113 +20,67 @@ from pyspark.sql import functions as F
 
 from murmur.llm.arrow_text import text_slices
 from murmur.llm.shingles import mix, word_hashes
-from murmur.llm.storage import saved, shuffle_partitions
+from murmur.llm.storage import saved
 
 #: Shortest passage that is reported, in words.
 PASSAGE = 50
 
-#: Words that a suffix must have in common with another to be compared.
+#: Words in the phrase that windows must have in common to be compared.
 SEED = 16
 
-#: Suffixes with the same seed that are sorted together.
-GROUP = 20_000
-
 _REACH = PASSAGE - SEED
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def suffix_positions(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Selected positions of a text, given its word hashes, and the hash of the seed at each."""
-    n = len(words) - SEED + 1
-    if n < _REACH + 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    seeds = np.zeros(n, np.uint64)
+def passage_windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``PASSAGE`` words: index of the text, first word, hash of the seed, hash of the window."""
+    words, first = word_hashes(texts)
+    n = max(0, len(words) - PASSAGE + 1)
+    phrases = np.zeros(n + _REACH if n else 0, np.uint64)
     for k in range(SEED):
-        seeds = seeds * _STEP + words[k:k + n]
-    seeds = mix(seeds, 3)
-    smallest = np.lib.stride_tricks.sliding_window_view(seeds, _REACH + 1).argmin(axis=1)
-    places = np.unique(smallest + np.arange(len(smallest)))
-    return places, seeds[places]
-
-
-def _suffixes(docs: DataFrame, buckets: int) -> DataFrame:
-    """Suffixes whose seed occurs in several documents: doc_id, place, seed, copies."""
+        phrases = phrases * _STEP + words[k:k + len(phrases)]
+    phrases = mix(phrases, 3)
+    seeds, windows = phrases[:n].copy(), np.zeros(n, np.uint64)
+    for k in range(1, _REACH + 1):
+        np.minimum(seeds, phrases[k:k + n], out=seeds)
+    for k in (*range(0, _REACH, SEED), _REACH):
+        windows = mix(windows * _STEP + phrases[k:k + n], 4)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))[:n]
+    whole = np.flatnonzero(np.arange(n) + PASSAGE <= first[text + 1])
+    text = text[whole]
+    return text, whole - first[text], seeds[whole].view(np.int64), windows[whole].view(np.int64)
+
+
+def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` occurs in more than one document."""
+    shared = rows.groupBy(key).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select(key)
+    # Read back from files, both sides are plain shuffles, and Spark can split a frequent key among tasks.
+    return rows.join(saved(shared, f"shared-{key}"), key)
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """Distinct seeds of each document: doc_id, seed."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, first = word_hashes(batch.column("text").to_pylist())
-            found = [suffix_positions(words[a:b]) for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))),
-                pa.array(np.concatenate([p for p, _ in found]).astype(np.int32)),
-                pa.array(np.concatenate([s for _, s in found]).view(np.int64))], ["doc_id", "place", "seed"])
+            text, _, seeds, _ = passage_windows(batch.column("text").to_pylist())
+            new = np.flatnonzero(np.diff(text, prepend=-1) | (np.diff(seeds, prepend=0) != 0))
+            rows = pa.table({"doc_id": batch.column("doc_id").take(pa.array(text[new])), "seed": seeds[new]})
+            yield from rows.group_by(["doc_id", "seed"]).aggregate([]).to_batches()
 
-    rows = saved(docs.mapInArrow(select, "doc_id long, place int, seed long"), "suffixes")
-    shared = rows.groupBy("seed").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("a"),
-                                      F.max("doc_id").alias("b")).where("a <> b").select("seed", "copies")
-    return rows.join(shared, "seed")
+    return docs.mapInArrow(select, "doc_id long, seed long")
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Sort suffixes with their context and extend matches: rows (doc_id, start_word, end_word)."""
-    width = _REACH + PASSAGE + _REACH
-    schema = "seed long, part int, right binary, left binary, doc_id long, place int"
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words around each suffix: those before it in reverse order, and those from it on."""
+def _windows(docs: DataFrame) -> DataFrame:
+    """Windows whose seed is among the ``seeds`` of their row: doc_id, start_word, passage."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, first = word_hashes(batch.column("text").to_pylist())
-            short, out = (words >> np.uint64(33)).astype(">u4") + np.uint32(1), []
-            for row, (a, b) in enumerate(zip(first.tolist(), first[1:].tolist())):
-                text = short[a:b]
-                back = text[::-1]
-                for hit in batch.column("hits")[row].as_py():
-                    at = hit["place"]
-                    out.append({"seed": hit["seed"], "part": hit["part"], "place": at, "doc_id": batch.column("doc_id")[row].as_py(),
-                                "right": text[at:at + width - _REACH].tobytes(),
-                                "left": back[len(text) - at:len(text) - at + _REACH].tobytes()})
-            if out:
-                yield pa.RecordBatch.from_pylist(out, pa.schema([
-                    ("seed", pa.int64()), ("part", pa.int32()), ("right", pa.binary()), ("left", pa.binary()),
-                    ("doc_id", pa.int64()), ("place", pa.int32())]))
-
-    def common(side: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Words that contexts ``a`` and ``b`` have in common before the first difference."""
-        same = (side[a] == side[b]) & (side[a] != 0)
-        return np.where(same.all(axis=1), side.shape[1], same.argmin(axis=1))
-
-    def matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-        return np.frombuffer(b"".join(x.ljust(4 * size, b"\0") for x in column.to_pylist()), ">u4").reshape(-1, size)
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare each suffix with the nearest ones of other documents, batch by batch."""
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch])
-            docs_, seeds, places = (table.column(c).to_numpy() for c in ("doc_id", "seed", "place"))
-            right, left = matrix(table.column("right"), width - _REACH), matrix(table.column("left"), _REACH)
-            runs = np.flatnonzero(np.diff(docs_, prepend=docs_[0] - 1) | np.diff(seeds, prepend=seeds[0] - 1))
-            ends = np.append(runs[1:], len(docs_))
-            run = np.repeat(np.arange(len(runs)), ends - runs)
-            here, found = np.arange(len(docs_)), []
-            for other in (runs[run] - 1, ends[run]):
-                ok = (other >= 0) & (other < len(docs_))
-                ok[ok] = (seeds[other[ok]] == seeds[ok]) & (docs_[other[ok]] != docs_[ok])
-                a, b = here[ok], other[ok]
-                start, end = places[a] - common(left, a, b), places[a] + common(right, a, b)
-                long = end - start >= PASSAGE
-                found.append((docs_[a][long], start[long], end[long]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)],
-                                             ["doc_id", "start_word", "end_word"])
-            rest = batch.slice(max(0, batch.num_rows - 64))
-
-    spark = docs.sparkSession
-    parts = F.ceil(F.col("copies") / GROUP)
-    hits = _suffixes(docs, shuffle_partitions(spark)).select("doc_id", F.struct(
-        "place", "seed", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part")).alias("hit"))
-    marked = docs.join(hits.groupBy("doc_id").agg(F.collect_list("hit").alias("hits")), "doc_id")
-    return (marked.mapInArrow(contexts, schema).repartition(shuffle_partitions(spark), "seed", "part")
-            .sortWithinPartitions("seed", "part", "right", "doc_id").mapInArrow(
-                extend, "doc_id long, start_word long, end_word long"))
+            text, start, seeds, windows = passage_windows(batch.column("text").to_pylist())
+            kept = np.flatnonzero(np.isin(seeds, batch.column("seeds").flatten().to_numpy()))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(text[kept])), pa.array(start[kept].astype(np.int32)),
+                pa.array(windows[kept])], ["doc_id", "start_word", "passage"])
+
+    return docs.mapInArrow(select, "doc_id long, start_word int, passage long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -139,10 +92,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Rows that repeat an id count as one document.  Other columns are not read.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = _matches(docs).distinct()
-    before = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.when(F.col("start_word") <= reach, 0).otherwise(1)
-    return (spans.withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(before))
-            .groupBy("doc_id", "passage").agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+    seeds = _in_several_documents(saved(_seeds(docs), "seeds"), "seed")
+    marked = docs.join(seeds.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "doc_id")
+    found = _in_several_documents(saved(_windows(marked), "windows"), "passage").select(
+        "doc_id", F.col("start_word").cast("long").alias("start_word"))
+    order = Window.partitionBy("doc_id").orderBy("start_word")
+    fresh = F.when(F.col("start_word") <= F.lag("start_word").over(order) + PASSAGE, 0).otherwise(1)
+    return (found.withColumn("fresh", fresh)
+            .withColumn("passage", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage")
+            .agg(F.min("start_word").alias("start_word"), (F.max("start_word") + PASSAGE).alias("end_word"))
             .drop("passage"))

@@ -211,3 +211,13 @@ def test_repeated_passages_are_found_in_place(spark, odd_docs, no_docs):
     assert sorted(tuple(r) for r in found) == [(1, 100, 170), (2, 0, 70)]
     assert {r.doc_id for r in repeats.repeated_passages(odd_docs).collect()} == {1, 2, 3}
     assert repeats.repeated_passages(no_docs).count() == 0
+
+
+def test_repeated_passages_of_a_very_long_text(spark):
+    """One text repeats a short line 45,000 times, and each other text has it a few times."""
+    line = prose(62, 17)
+    for other in (2, 3, 4):
+        rows = spark.createDataFrame([(1, " ".join([line] * 45_000)), (other, f"{prose(63, 10)} {' '.join([line] * 4)}")],
+                                     "doc_id long, text string")
+        found = sorted(tuple(r) for r in repeats.repeated_passages(rows).collect())
+        assert found == [(1, 0, 17 * 45_000), (other, 10, 78)]
