@@ -221,3 +221,32 @@ def test_repeated_passages_of_a_very_long_text(spark):
                                      "doc_id long, text string")
         found = sorted(tuple(r) for r in repeats.repeated_passages(rows).collect())
         assert found == [(1, 0, 17 * 45_000), (other, 10, 78)]
+
+
+def repeated_by_definition(texts: dict[int, str]) -> list[tuple[int, int, int]]:
+    """Joined 50-word windows that several texts have, by a table of all windows."""
+    words, owners = {i: t.lower().split() for i, t in texts.items()}, defaultdict(set)
+    for i, w in words.items():
+        for k in range(len(w) - 49):
+            owners[tuple(w[k:k + 50])].add(i)
+    spans = []
+    for i, w in words.items():
+        for k in range(len(w) - 49):
+            if len(owners[tuple(w[k:k + 50])]) > 1:
+                if spans and spans[-1][0] == i and k <= spans[-1][2]:
+                    spans[-1] = (i, spans[-1][1], k + 50)
+                else:
+                    spans.append((i, k, k + 50))
+    return sorted(spans)
+
+
+def test_repeated_passages_beside_a_frequent_line(spark):
+    """Pairs of texts share 20 words and then a 40-word line that all texts have."""
+    line, texts = prose(60, 40), {}
+    for i in range(600):
+        own = prose(1000 + i // 2 if i < 60 else 5000 + i, 20)
+        texts[i] = f"{prose(7000 + i, 30)} {own} {line} {prose(9000 + i, 30)}"
+    expected = repeated_by_definition(texts)
+    assert {d for d, _, _ in expected} == set(range(60))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert sorted(tuple(r) for r in repeats.repeated_passages(rows).collect()) == expected
