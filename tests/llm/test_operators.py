@@ -250,3 +250,11 @@ def test_repeated_passages_beside_a_frequent_line(spark):
     assert {d for d, _, _ in expected} == set(range(60))
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert sorted(tuple(r) for r in repeats.repeated_passages(rows).collect()) == expected
+
+
+def test_repeated_passages_of_two_texts_that_repeat_a_line(spark):
+    """Both texts are the same line over and over, at more places than fit an Arrow batch."""
+    text = " ".join([prose(61, 60)] * 6000)
+    rows = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    found = sorted(tuple(r) for r in repeats.repeated_passages(rows).collect())
+    assert found == [(1, 0, 360_000), (2, 0, 360_000)]
