@@ -1,7 +1,8 @@
 """Licence recognition by known sentences and the order in which they occur.
 
-Texts are split into sentences and normalised.  Sentences that are part of a
-licence or notice map to an identifier; all others are ignored.  A licence is
+Sentences that are part of a licence or notice are looked up in texts by their
+words, so they may be wrapped over lines with comment marks.  Each maps to an
+identifier; all other text is ignored.  A licence is
 found where the identifiers of its rule follow each other.  Rules are tried in
 order, and a rule uses up the sentences that it matches.
 
@@ -10,6 +11,8 @@ Only DataFrame expressions are used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +71,17 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-#: Sentences end at line ends and after a stop that white space follows, but not within "v. 2.0".
-_SENTENCE_END = r"(?<=[.!?:])(?<!\bv\.)\s+|\n+"
+_MARK, _MARKS = r"[^\p{L}\p{N}]", r"[^\p{L}\p{N}]++"
+
+#: Sentences begin and end at line ends, at either end of the text and at a stop that white space follows.
+_BREAK = rf"(?={_MARK}*?(?:\n|[.!?:]\s|\z))"
+
+
+def _sentence_pattern() -> str:
+    """A pattern whose first group is a known sentence, with any marks and line ends between its words."""
+    wordings = sorted((re.findall(r"[^\W_]+", s) for _, s in SENTENCES), key=len, reverse=True)
+    known = "|".join(_MARKS.join(words) for words in wordings)
+    return rf"(?i)(?:\A{_MARK}*+|(?<=[\p{{L}}\p{{N}}]){_BREAK}{_MARKS})((?:{known})(?![\p{{L}}\p{{N}}])){_BREAK}"
 
 
 def normalised(sentence: Column) -> Column:
@@ -91,11 +103,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Rows that repeat an id are read as one
     document.  Other columns are not read.
     """
-    length = max(len(s) for _, s in SENTENCES) + 50
-    sentences = docs.select("doc_id", F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "wording"))
-    # Longer sentences cannot be in the table, so they need no normalising.
-    sentences = sentences.where(F.length("wording") <= length).select(
-        "doc_id", "place", normalised(F.col("wording")).alias("sentence"))
+    sentences = docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(_sentence_pattern()), F.lit(1)))
+                            .alias("place", "wording")).select("doc_id", "place", normalised(F.col("wording")).alias("sentence"))
     # The table is fixed in the code, so its size is known.
     hits = sentences.join(F.broadcast(known_sentences(docs.sparkSession)), "sentence")
     found = hits.groupBy("doc_id").agg(F.transform(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -203,6 +204,21 @@ def test_licence_rules_use_sentence_order(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == 0
 
 
+def test_licences_wrapped_over_lines(spark):
+    """Licence texts as they stand in files: wrapped, in comments, below a title without a stop."""
+    said = dict(licences.SENTENCES)
+    wrapped = lambda mark, *ids: "\n".join(mark + line for i in ids for line in [*textwrap.wrap(said[i], 70), ""])
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 A. Name\n" + wrapped("", "mit-grant", "mit-notice", "as-is-software")),
+            (2, "/*\n" + wrapped(" * ", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse") + " */\nint x;"),
+            (3, wrapped("# ", "isc-grant")), (4, "code();\r\n" + wrapped("// ", "gpl-redistribute").replace("\n", "\r\n")),
+            (5, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in '
+                "compliance with the License.\n# You may obtain a copy of the License at\n#\n#     http://x.org/"),
+            (6, "Title\nReleased under the MIT License\nMore text"), (7, "It is not released under the MIT License."),
+            (8, "Released under the MIT License" + " \n" * 100_000 + "agreement."), (9, "Released under the MIT Licenses.")]
+    found = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["MIT"], 2: ["BSD-3-Clause"], 3: ["ISC"], 4: ["GPL-3.0-or-later"], 5: ["Apache-2.0"], 6: ["MIT"], 8: ["MIT"]}
+
+
 def test_repeated_passages_are_found_in_place(spark, odd_docs, no_docs):
     shared, short = prose(50, 70), prose(51, 40)
     rows = [(1, f"{prose(52, 100)} {shared} {prose(53, 30)}"), (2, f"{shared} {prose(54, 90)}"),
