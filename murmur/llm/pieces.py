@@ -2,22 +2,23 @@
 
 The best segmentation of a text into vocabulary pieces is a longest path.  Its
 parts between two cut points (where a space follows another character, which no
-piece spans) are independent, so words are encoded once per task.
+piece spans) are independent.  The library's unigram search finds them.
 
 Giant documents are split into chunks of fixed length.  A piece may cross the
 edge of a chunk, so a chunk yields a matrix: the best score from each place
 where its first piece may start to each place where its last piece may end.
-Such matrices combine by max-plus multiplication, which is associative.  The
-combined scores fix the places at all edges, and each chunk is then traced
-back on its own.
+Such matrices combine by max-plus multiplication, which is associative: chunks
+combine into runs and runs into the document, each run in a task of its own.
+The combined scores fix the places at all edges, first of the runs, then of
+their chunks, and each chunk is then traced back on its own.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -27,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from murmur.llm.arrow_text import RecentWords, gather, per_row, text_slices, worker_cache
+from murmur.llm.arrow_text import gather, per_row, text_slices, worker_cache
 from murmur.llm.storage import saved, shuffle_partitions
 
 #: Characters in a chunk of a giant document.
 CHUNK = 1 << 15
 
-#: Text between cut points: spaces and the characters up to the next space.
-_UNIT = re.compile(r" *[^ ]+| +$")
+#: Chunks whose matrices one task combines.
+RUN = 256
 
 _BYTE, _NORMAL, _UNIGRAM = 6, (1, 4), 1
 
@@ -102,34 +103,6 @@ class PieceModel:
             end = at
         return ids[::-1]
 
-    def encode_unit(self, text: str) -> list[int]:
-        """Piece ids of the best path through a text that starts and ends at cut points."""
-        n, steps = len(text), self.steps
-        score, back, used = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
-        for at in range(n):
-            here, end = score[at], at + 1
-            if here == -math.inf:
-                continue
-            if text[at] not in self.found and here + self.unknown > score[end]:
-                score[end], back[end], used[end] = here + self.unknown, at, -1
-            while end <= n:
-                piece = steps.get(text[at:end], 0)
-                if piece:
-                    if here + piece[0] > score[end]:
-                        score[end], back[end], used[end] = here + piece[0], at, piece[1]
-                elif piece == 0:
-                    break
-                end += 1
-        ids, end = [], n
-        while end:
-            at = back[end]
-            ids += [used[end]] if used[end] >= 0 else [self.bytes[b] for b in reversed(text[at:end].encode("utf-8", "replace"))]
-            end = at
-        return ids[::-1]
-
-    def encode_units(self, units: list[str]) -> list[bytes]:
-        return [array("i", self.encode_unit(u)).tobytes() for u in units]
-
     def decode(self, lists: list[np.ndarray]) -> list[str]:
         """Texts of lists of piece ids."""
         counts = np.cumsum([0, *map(len, lists)])
@@ -177,37 +150,30 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(axis=1)
 
 
-def edge_places(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Entry and exit place of every chunk on the best path through all of them."""
-    upto, exit_place, places = list(accumulate(matrices, combine)), 0, []
-    for at in range(len(matrices) - 1, -1, -1):
-        entry = int(np.argmax(upto[at - 1][0] + matrices[at][:, exit_place])) if at else 0
-        places.append((entry, exit_place))
-        exit_place = entry
-    return places[::-1]
-
-
-def _model(data: bytes) -> tuple[PieceModel, RecentWords]:
-    def make() -> tuple[PieceModel, RecentWords]:
-        model = PieceModel(data)
-        return model, RecentWords(model.encode_units, 300_000)
+def edge_places(matrices: list[np.ndarray], entry: int = 0, leave: int = 0) -> list[tuple[int, int]]:
+    """Entry and exit place of every stretch on the best path from ``entry`` to ``leave``."""
+    upto, places = [m[entry] for m in accumulate(matrices, combine)], []
+    for at in range(len(matrices) - 1, 0, -1):
+        before = int(np.argmax(upto[at - 1] + matrices[at][:, leave]))
+        places.append((before, leave))
+        leave = before
+    return [(entry, leave), *places[::-1]]
 
-    return worker_cache(f"pieces_{hash(data)}", make)
 
+def _library(data: bytes) -> object:
+    """The library's unigram search with the scores of ``scores_of``, for texts that start with their space."""
+    import sentencepiece
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-def _unit_ids(words: RecentWords, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts that start and end at cut points, and their number per text."""
-    units = [_UNIT.findall(t) for t in texts]
-    coded = pa.array([u for part in units for u in part], pa.string()).dictionary_encode()
-    ids, lengths = gather(words(coded.dictionary.to_pylist()), coded.indices.to_numpy(), "<i4")
-    return ids, per_row(lengths, np.cumsum([0, *map(len, units)]))
+    model = ModelProto.FromString(data)
+    for piece, score in zip(model.pieces, scores_of(model)):
+        piece.score = score
+    model.trainer_spec.model_type = _UNIGRAM
+    model.normalizer_spec.add_dummy_prefix = False
+    return sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
-def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids, pa.int32()))
-
-
-def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK, run: int = RUN) -> DataFrame:
     """Piece ids of every whole text: rows (doc_id, ids).
 
     Null and empty texts have no ids.  Repeated rows are encoded each.  A space
@@ -221,41 +187,55 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     marked = F.when(F.length("text") > 0, F.concat(F.lit(" "), F.replace("text", F.lit("▁"), F.lit(" "))))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(marked, F.lit("")).alias("text"))
 
+    def model() -> PieceModel:
+        return worker_cache(f"pieces_{hash(data)}", lambda: PieceModel(data))
+
+    def library() -> object:
+        return worker_cache(f"library_{hash(data)}", lambda: _library(data))
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, words = _model(data)
-        for batch in text_slices(batches, size=4 << 20):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(*_unit_ids(words, batch.column("text").to_pylist()))], ["doc_id", "ids"])
+        for batch in text_slices(batches, size=1 << 20):
+            ids = library().encode(batch.column("text").to_pylist(), num_threads=1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, _ = _model(data)
-        for batch in batches:
-            found = [model.transfer(t, min(chunk, len(t))).ravel() for t in batch.column("text").to_pylist()]
+        for batch in text_slices(batches, size=1 << 20):
+            found = [model().transfer(t, min(chunk, len(t))).ravel() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("chunk"),
                                               pa.array(found, pa.list_(pa.float64()))], ["row", "chunk", "scores"])
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+    def square(scores: np.ndarray) -> np.ndarray:
+        return np.reshape(scores, (longest, longest))
+
+    def product(pdf: pd.DataFrame) -> pd.DataFrame:
+        whole_run = reduce(combine, map(square, pdf.sort_values("chunk")["scores"]))
+        return pdf[["row", "run"]].head(1).assign(scores=[whole_run.ravel()])
+
+    def run_places(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("run")
+        entry, leave = zip(*edge_places([square(s) for s in pdf["scores"]]))
+        return pdf[["row", "run"]].assign(entry=entry, leave=leave)
+
+    def chunk_places(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("chunk")
-        places = edge_places([np.reshape(s, (longest, longest)) for s in pdf["scores"]])
-        return pdf[["row", "chunk"]].assign(entry=[p[0] for p in places], exit=[p[1] for p in places])
+        entry, leave = zip(*edge_places([square(s) for s in pdf["scores"]], pdf["entry"].iat[0], pdf["leave"].iat[0]))
+        return pdf[["row", "chunk"]].assign(entry=entry, leave=leave)
+
+    def traced(text: str, entry: int, leave: int) -> list[int]:
+        """Ids of the pieces that start in a chunk."""
+        size = min(chunk, len(text))
+        end, cuts, by = size + leave, model().chunk_cuts(text, size), model()
+        if entry >= end:
+            return []
+        if not cuts:
+            return by.trace(text, by.reach(text, entry, size), end)
+        first, last = cuts
+        return [*by.trace(text, by.reach(text, entry, first), first), *library().encode(text[first:last]),
+                *by.trace(text, by.reach(text, last, size), end)]
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words = _model(data)
-        for batch in batches:
-            ids = []
-            for text, entry, leave in zip(*(batch.column(c).to_pylist() for c in ("text", "entry", "exit"))):
-                size = min(chunk, len(text))
-                cuts = model.chunk_cuts(text, size)
-                end = size + leave
-                if entry >= end:
-                    ids.append([])
-                elif cuts:
-                    first, last = cuts
-                    middle, _ = _unit_ids(words, [text[first:last]])
-                    ids.append([*model.trace(text, model.reach(text, entry, first), first), *middle.tolist(),
-                                *model.trace(text, model.reach(text, last, size), end)])
-                else:
-                    ids.append(model.trace(text, model.reach(text, entry, size), end))
+        for batch in text_slices(batches, size=1 << 20):
+            ids = [traced(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "entry", "leave")))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("chunk"),
                                               pa.array(ids, pa.list_(pa.int32()))], ["row", "doc_id", "chunk", "ids"])
 
@@ -265,10 +245,14 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
                     .select("row", "doc_id", "text", F.posexplode(starts).alias("chunk", "start"))
                     .select("row", "doc_id", "chunk", F.substring(F.col("text"), F.col("start") + 1, F.lit(chunk + longest)).alias("text"))
                     .repartition(shuffle_partitions(spark), "row", "chunk"), "chunks")
-    places = (windows.select("row", "chunk", "text").mapInArrow(transfers, "row long, chunk int, scores array<double>")
-              .groupBy("row").applyInPandas(scan, "row long, chunk int, entry int, exit int"))
-    traced = windows.join(places, ["row", "chunk"]).mapInArrow(trace, "row long, doc_id long, chunk int, ids array<int>")
-    joined = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(
+    matrices = saved(windows.select("row", "chunk", "text").mapInArrow(transfers, "row long, chunk int, scores array<double>")
+                     .withColumn("run", F.floor(F.col("chunk") / run).cast("int")), "chunk-scores")
+    runs = (matrices.groupBy("row", "run").applyInPandas(product, "row long, run int, scores array<double>")
+            .groupBy("row").applyInPandas(run_places, "row long, run int, entry int, leave int"))
+    places = matrices.join(runs, ["row", "run"]).groupBy("row", "run").applyInPandas(
+        chunk_places, "row long, chunk int, entry int, leave int")
+    pieces = windows.join(places, ["row", "chunk"]).mapInArrow(trace, "row long, doc_id long, chunk int, ids array<int>")
+    joined = pieces.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(
         F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
     return short.unionByName(joined.select("doc_id", "ids"))
 
@@ -279,7 +263,7 @@ def decode(ids: Column, model_file: str) -> Column:
         data = f.read()
 
     def texts(lists: pd.Series) -> pd.Series:
-        model, _ = _model(data)
+        model = worker_cache(f"pieces_{hash(data)}", lambda: PieceModel(data))
         rows = [np.zeros(0, np.int32) if x is None else np.asarray(x) for x in lists]
         return pd.Series([t for at in range(0, len(rows), 500) for t in model.decode(rows[at:at + 500])], dtype=object)
 

@@ -115,6 +115,22 @@ def test_token_files_match_tokenizer(spark, odd_docs, no_docs):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_ids_of_special_strings_and_accents(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a <|ENDOFTEXT|> b", "<|endoftext|>", "x<|endoftext|>. <|EndOfText|>", "Élan, ÀÉ; straße! ÿ×÷ don't O'Ré's",
+             "I\u0307 İstanbul ΟΔΟΣ e\u0301té", "A1b2, c#d&e$ f|g 7 77", "a\u00a0b\u2003c\td"]
+    rows = token_ids_of(spark, texts)
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    assert rows == [[*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
+def token_ids_of(spark, texts: list[str]) -> list[list[int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = token_files.token_ids(docs, tokenizer("word_bpe_49k.json"), 1).orderBy("doc_id").collect()
+    return [np.frombuffer(r.ids, "<u4").tolist() for r in rows]
+
+
 def test_archives_are_read_by_ranges(spark):
     rows = [(i, f"http://x/{i}" if i % 3 else None, ["same page", None, "", f"<p>{prose(i, 300)}</p>"][i % 4]) for i in range(60)]
     pages = spark.createDataFrame([*rows, (100, "http://long", "é" * 9_000_000)], "page_id long, url string, html string")
@@ -188,8 +204,8 @@ def test_pieces_match_library_in_any_chunks(spark, odd_docs, no_docs):
     proto.trainer_spec.model_type = 1
     library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     score = lambda ids: sum(proto.pieces[i].score for i in ids)
-    for chunk in (64, pieces.CHUNK):
-        for r in pieces.encode(odd_docs, file, chunk).select("doc_id", "ids", pieces.decode("ids", file).alias("back")).collect():
+    for chunk, run in ((64, 3), (64, 500), (pieces.CHUNK, 1)):
+        for r in pieces.encode(odd_docs, file, chunk, run).select("doc_id", "ids", pieces.decode("ids", file).alias("back")).collect():
             text = next(d.text or "" for d in odd_docs.collect() if d.doc_id == r.doc_id)
             assert r.back == text and score(r.ids) == score(library.encode(text))
     assert pieces.encode(no_docs, file).count() == 0
