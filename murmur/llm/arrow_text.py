@@ -45,14 +45,14 @@ class RecentWords:
         self.encode, self.half, self.young, self.old = encode, half, {}, {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        young, old = self.young, self.old
-        found = [young.get(w) or old.get(w) for w in words]
-        missing = [i for i, f in enumerate(found) if f is None]
-        for start in range(0, len(missing), 5000):
-            part = missing[start:start + 5000]
-            for i, code in zip(part, self.encode([words[i] for i in part])):
-                found[i] = code
-        young.update(zip(words, found))
+        young = self.young
+        missing = [w for w in words if w not in young]
+        young.update(zip(missing, map(self.old.get, missing)))
+        new = [w for w in dict.fromkeys(missing) if young[w] is None]
+        for start in range(0, len(new), 5000):
+            part = new[start:start + 5000]
+            young.update(zip(part, self.encode(part)))
+        found = [*map(young.get, words)]
         if len(young) > self.half:
             self.young, self.old = {}, young
         return found

@@ -10,6 +10,7 @@ lengths of its documents, their packed bits and the bit-offset checkpoints.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
@@ -31,28 +32,27 @@ BLOCK_IDS = 1 << 20
 CODE_BITS = 16
 
 
+#: Words of these letters are one unit for the tokenizer, and each letter has one form in lower case.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
 def _word_encoder(tokenizer_json: str) -> RecentWords:
     """Ids of single words. The tokenizer splits at white space, so words are independent."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    mark = "7"  # a digit is always a word of its own, so it can separate words in one text
-    mark_id = tokenizer.encode(mark, add_special_tokens=False).ids
-
-    def single(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    merge = tokenizer.model.tokenize  # all that is left to do for a word of letters
+    as_bytes = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+                for c in map(chr, range(97, 256)) if _LATIN.fullmatch(c)}
 
     def encode(words: list[str]) -> list[bytes]:
-        plain = [w for w in words if mark not in w]
-        ids = np.array(tokenizer.encode_batch_fast([f" {mark} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(ids == mark_id[0]) if len(mark_id) == 1 else []
-        if not plain or len(cuts) != len(plain) - 1:
-            return single(words)
-        data, starts, ends = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), 4 * len(ids)]
-        found = iter([data[a:b] for a, b in zip(starts, ends)])
-        marked = iter(single([w for w in words if mark in w]))
-        return [next(marked) if mark in w else next(found) for w in words]
+        others = [w for w in words if not _LATIN.fullmatch(w)]
+        ids = {w: e.ids for w, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False))}
+        for w in words:
+            if w not in ids:
+                ids[w] = [t.id for t in merge(w.translate(as_bytes))]
+        return [array("I", ids[w]).tobytes() for w in words]
 
     return RecentWords(encode, 300_000)
 
@@ -70,12 +70,14 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         words_of = worker_cache(f"ids_{hash(tokenizer_json)}", lambda: _word_encoder(tokenizer_json))
         for batch in text_slices(batches):
             texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
-            # A stop after an ASCII letter starts a new word for the tokenizer anyway.
-            spaced = pc.replace_substring_regex(texts, r"([A-Za-z])([.,!?;:])", r"\1 \2")
+            # A stop after a letter starts a new word for the tokenizer anyway.
+            spaced = pc.replace_substring_regex(texts, r"(\pL)([.,!?;:#$%&*])", r"\1 \2")
             words = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
             coded = words.flatten().dictionary_encode()
-            ids, lengths = gather(words_of([w.lower() if w.isascii() else w for w in coded.dictionary.to_pylist()]),
-                                  coded.indices.to_numpy(), "<u4")
+            # The tokenizer lower-cases words, but only after it has looked for special tokens.
+            found = coded.dictionary
+            found = pc.if_else(pc.match_substring_regex(found, f"^{_LATIN.pattern}$"), pc.utf8_lower(found), found)
+            ids, lengths = gather(words_of(found.to_pylist()), coded.indices.to_numpy(), "<u4")
             counts = per_row(lengths, words.offsets.to_numpy() - words.offsets[0].as_py())
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")
