@@ -7,8 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact_dedup, jaccard_join, language, licences, mixing, pieces, repeats, token_files, warc
-from murmur.llm.storage import new_folder
+from murmur.llm import (address_filter, exact_dedup, filter_audit, jaccard_join, language, licences, mixing, pieces,
+                        repeats, token_files, token_links, warc)
+from murmur.llm.storage import new_folder, saved
+
+#: Addresses known to be wanted or not: verdict, host with its subdomains, start of the path.
+ADDRESS_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+                 ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +75,22 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_documents(spark, data_dir), model_file).select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", pieces.decode(F.col("ids"), model_file).alias("text"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, at each step of every order."""
+    return filter_audit.audit_text_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl the address of every page, by rules or else by its spelling."""
+    return address_filter.judge(spark.read.parquet(f"{data_dir}/pages.parquet"), ADDRESS_RULES)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common these links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = saved(token_links.align(_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model")), "aligned")
+    return token_links.rate_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
