@@ -12,12 +12,22 @@ stable.
 
 from __future__ import annotations
 
+import math
+import sys
+from collections import Counter
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from murmur.functions.windows import MICROS, bucket_micros, window_starts_micros
 from murmur.operators.ranking import top_k_within
 
+# Functions of this module travel with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Number of best pairs kept by the collocation reports.
 DEFAULT_TOP_PAIRS = 200
 
@@ -37,14 +47,12 @@ def adjacent_pairs(words: Column) -> Column:
                        lambda w, i: F.struct(w.alias("w1"), F.element_at(words, i + 2).alias("w2")))
 
 
-def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT_TOP_PAIRS,
-                   keep_undefined: bool = False) -> DataFrame:
+def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT_TOP_PAIRS) -> DataFrame:
     """Best ``top_n`` pairs per group: ``*group_cols, rank, w1, w2, pair_count, score``.
 
     ``posts`` holds ``*group_cols, words``.  Word and pair occurrences are
     counted with partial aggregation; ``N`` per group is a small table joined
-    back on the group key.  Pairs with a zero denominator are dropped, or,
-    with ``keep_undefined``, kept with a NULL score after every scored pair.
+    back on the group key.  Pairs with a zero denominator are dropped.
     """
     g = list(group_cols) or ["_g"]
     rows = posts.where(F.size("words") > 0)
@@ -63,9 +71,7 @@ def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT
     scored = (pairs.join(c1, [*g, "w1"]).join(c2, [*g, "w2"]).join(totals, g)
               .withColumn("score", chi_square(F.col("_n"), F.col("_c1"), F.col("_c2"),
                                               F.col("pair_count"))))
-    if not keep_undefined:
-        scored = scored.where(F.col("score").isNotNull())
-    top = top_k_within(scored, g, [F.desc("score"), F.asc("w1"), F.asc("w2")], top_n)
+    top = top_k_within(scored.where(F.col("score").isNotNull()), g, [F.desc("score"), F.asc("w1"), F.asc("w2")], top_n)
     return top.select(*group_cols, F.col("rank").cast("int").alias("rank"), "w1", "w2",
                       "pair_count", "score")
 
@@ -81,17 +87,41 @@ def windowed_bigrams(tokenised: DataFrame, length: int = 300, slide: int = 30,
                        "pair_count", "score")
 
 
-def presence_features(tokenised: DataFrame, top_n: int = DEFAULT_TOP_PAIRS) -> DataFrame:
-    """``post_id, kind, feature``: each distinct word and each best pair of a post.
+@F.pandas_udf(ArrayType(StringType()))
+def _best_pairs(word_lists: pd.Series, top_n: pd.Series) -> pd.Series:
+    """Best pairs of single long posts, by the same score and order as ``scored_bigrams``."""
+    def best(words: list[str] | None, n: int) -> list[str] | None:
+        if words is None:
+            return None
+        words = list(words)
+        total, single, pairs = float(len(words)), Counter(words), Counter(zip(words, words[1:]))
+
+        def place(pair: tuple[str, str]) -> tuple[float, str, str]:
+            c1, c2 = (float(single[w]) for w in pair)
+            below = (c1 * c2) * ((total - c1) * (total - c2))
+            return (-(total * (total * pairs[pair] - c1 * c2) ** 2 / below) if below else math.inf, *pair)
+
+        return [" ".join(pair) for pair in sorted(pairs, key=place)[:n]]
+
+    return pd.Series([best(*row) for row in zip(word_lists, top_n)], dtype=object)
+
 
-    Pairs are scored within their own post (``N`` = the post's word count);
-    a post keeps its ``top_n`` best distinct pairs.
+def presence_arrays(words: Column, top_n: int = DEFAULT_TOP_PAIRS) -> tuple[Column, Column]:
+    """Distinct words of a post, and its ``top_n`` best distinct pairs as ``"w1 w2"``.
+
+    Pairs are scored within their own post, where all its words are at hand.
+    Scores matter only for a post with more pairs than are kept.
     """
-    posts = tokenised.where(F.size("words") > 0)
-    words = posts.select("post_id", F.lit("word").alias("kind"),
-                         F.explode(F.array_distinct("words")).alias("feature"))
-    best = scored_bigrams(posts.select("post_id", "words"), ["post_id"], top_n,
-                          keep_undefined=True)
-    pairs = best.select("post_id", F.lit("bigram").alias("kind"),
-                        F.concat_ws(" ", "w1", "w2").alias("feature"))
-    return words.unionByName(pairs)
+    pairs = F.array_distinct(F.transform(adjacent_pairs(words), lambda p: F.concat_ws(" ", p["w1"], p["w2"])))
+    long = F.when(F.size(words) > top_n + 1, words)
+    return F.array_distinct(words), F.coalesce(_best_pairs(long, F.lit(top_n)), pairs)
+
+
+def presence_features(tokenised: DataFrame, top_n: int = DEFAULT_TOP_PAIRS) -> DataFrame:
+    """``post_id, kind, feature``: each distinct word and each best pair of a post."""
+    words, pairs = presence_arrays(F.col("words"), top_n)
+
+    def marked(features: Column, kind: str) -> Column:
+        return F.transform(features, lambda f: F.struct(F.lit(kind).alias("kind"), f.alias("feature")))
+
+    return tokenised.select("post_id", F.inline(F.concat(marked(words, "word"), marked(pairs, "bigram"))))

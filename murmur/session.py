@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every murmur job relies on: UTC timestamps, adaptive execution.
 DEFAULT_CONF = {
@@ -45,3 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "cluster so that ranked reports can cut their lineage")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so that it is computed once."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
