@@ -4,7 +4,8 @@ Every source gets a share of a word budget.  A source whose target exceeds its
 size is taken in complete epochs first; the rest is a fractional selection.
 Documents draw exponential keys, divided by their quality weight, and are
 taken in key order while they fit the budget (Efraimidis and Spirakis).  Later
-passes offer what is left of the budget to the documents that still fit.
+passes offer what is left of the budget to the documents that still fit.  One
+more document follows if the source comes nearer to its target with it.
 
 The selection reduces to a few numbers per source (epochs and, per pass, the
 largest size and key taken), so the documents themselves are never sorted or
@@ -109,9 +110,24 @@ def _next_cut(items: DataFrame, plan: DataFrame) -> DataFrame:
                     F.concat("cuts", F.array(new)).alias("cuts")))
 
 
+def _last_document(items: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``last`` (size, key): the document left that brings a source nearest to its target, if any brings it nearer."""
+    of = plan.select(F.col("source").alias("_source"), "gap", "cuts")
+    nearer = (items.join(of, items["source"].eqNullSafe(of["_source"]))
+              .where(~_selected(PASSES) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+              .groupBy("_source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "key", "size")).alias("last")))
+    return plan.join(nearer, plan["source"].eqNullSafe(nearer["_source"]), "left").drop("_source")
+
+
+def _times_taken() -> Column:
+    """How often the mix takes a row."""
+    last = (F.col("size") == F.col("last.size")) & (F.col("key") == F.col("last.key"))
+    return F.col("epochs") + (_selected(PASSES) | F.coalesce(last, F.lit(False))).cast("long")
+
+
 def plan_mix(items: DataFrame, shares: Sequence[float], total_ratio: float,
              max_epochs: float) -> DataFrame:
-    """Epochs and cuts per source for rows (source, size, key)."""
+    """Epochs, cuts and last document per source for rows (source, size, key)."""
     sizes = items.groupBy("source").agg(F.sum("size").alias("source_size"))
     epochs = F.when(F.col("source_size") > 0,
                     F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(0))
@@ -121,7 +137,7 @@ def plan_mix(items: DataFrame, shares: Sequence[float], total_ratio: float,
                  .withColumn("cuts", F.expr("cast(array() as array<struct<gap:double,key:double>>)")), "mix")
     for _ in range(PASSES):
         plan = saved(_next_cut(items, plan), "mix")
-    return plan
+    return saved(_last_document(items, plan), "mix")
 
 
 def _items(docs: DataFrame, seed: int) -> DataFrame:
@@ -145,7 +161,7 @@ def mix(docs: DataFrame, shares: Sequence[float] = (5, 2, 1), total_ratio: float
     return (items.join(plan.withColumnRenamed("source", "_source"),
                        F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * (F.col("epochs") + _selected(PASSES).cast("long"))).alias("taken")))
+                    (F.col("size") * _times_taken()).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, shares: Sequence[float] = (5, 2, 1), total_ratio: float = 1.5,
@@ -158,7 +174,7 @@ def mixed_documents(docs: DataFrame, shares: Sequence[float] = (5, 2, 1), total_
     plan = plan_mix(items, shares, total_ratio, max_epochs)
     columns = [F.col(f"_row.{c}").alias(c) for c in docs.columns]
     rows = _items(docs.select("doc_id", "text", "source", F.struct(*[docs[c] for c in docs.columns]).alias("_row")), seed)
-    copies = F.col("epochs") + _selected(PASSES).cast("long")
+    copies = _times_taken()
     return (rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .where((F.col("size") > 0) & (copies > 0))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))

@@ -86,6 +86,18 @@ def test_mix_meets_targets_and_repeats_itself(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_of_small_sources_comes_near_its_targets(spark):
+    """Ten documents of very different length per source: no other choice of one document would be nearer."""
+    docs = spark.createDataFrame([(100 * s + i, prose(i + 10 * s, 5 * 2 ** (i % 7) + s), "en", f"s{s:02}", 0)
+                                  for s in range(12) for i in range(10)], DOCS)
+    rows = mixing.mix(docs).toPandas().merge(docs.select("doc_id", "source").toPandas(), on="doc_id")
+    assert (rows.taken <= 2 * rows["size"]).all()
+    for _, of in rows.groupby("source"):
+        gap = of.target.iloc[0] - of.taken.sum()
+        left = of[of.taken // of["size"] == min(of.taken // of["size"])]
+        assert gap <= 0 or (abs(left["size"] - gap) >= gap - 1e-9).all()
+
+
 def test_huffman_round_trip_with_short_codes():
     rng = np.random.default_rng(3)
     ids = np.minimum(rng.geometric(0.02, 5000), 900).astype(np.uint32)
