@@ -4,6 +4,9 @@ Each stage takes (spark, docs, data_dir), works on all rows that the stage
 before kept, and returns a DataFrame.  ``run`` writes every result as Parquet
 and hands it to the next stage, so a lost executor costs one stage at most.
 All stages but the last return the columns of ``documents``.
+
+Nulls may stand in any column, rows may repeat, and an empty table gives an
+empty result.  Documents without words do not reach the mix.
 """
 
 from __future__ import annotations
@@ -20,10 +23,15 @@ from murmur.llm.storage import saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
-    The language model learns from the labelled documents given.
+    The language model learns from the labelled documents given, and its
+    prediction fills in ``lang`` where that is null.  Without any label there is
+    no model; texts with a letter stay then, and ``lang`` stays null.
     """
     model = language.fit(docs)
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
