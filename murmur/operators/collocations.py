@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from murmur.functions.windows import MICROS, bucket_micros, window_starts_micros
+from murmur.functions.windows import sliding_sums
 from murmur.operators.ranking import top_k_within
 
 # Functions of this module travel with the job, so executors need not have it installed.
@@ -47,6 +47,17 @@ def adjacent_pairs(words: Column) -> Column:
                        lambda w, i: F.struct(w.alias("w1"), F.element_at(words, i + 2).alias("w2")))
 
 
+def _best(pairs: DataFrame, words: DataFrame, totals: DataFrame, group_cols: list[str], top_n: int) -> DataFrame:
+    """Score counted ``pairs`` by the counts of their ``words`` and the group ``totals``."""
+    c1 = words.withColumnsRenamed({"word": "w1", "_c": "_c1"})
+    c2 = words.withColumnsRenamed({"word": "w2", "_c": "_c2"})
+    scored = (pairs.join(c1, [*group_cols, "w1"]).join(c2, [*group_cols, "w2"]).join(totals, group_cols)
+              .withColumn("score", chi_square(F.col("_n"), F.col("_c1"), F.col("_c2"), F.col("pair_count"))))
+    top = top_k_within(scored.where(F.col("score").isNotNull()), group_cols,
+                       [F.desc("score"), F.asc("w1"), F.asc("w2")], top_n)
+    return top.select(*group_cols, F.col("rank").cast("int").alias("rank"), "w1", "w2", "pair_count", "score")
+
+
 def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT_TOP_PAIRS) -> DataFrame:
     """Best ``top_n`` pairs per group: ``*group_cols, rank, w1, w2, pair_count, score``.
 
@@ -63,28 +74,28 @@ def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT
         totals = F.broadcast(totals)  # a single row
     words = (rows.select(*g, F.explode("words").alias("word"))
              .groupBy(*g, "word").agg(F.count(F.lit(1)).alias("_c")))
-    pairs = (rows.select(*g, F.explode(adjacent_pairs(F.col("words"))).alias("p"))
-             .groupBy(*g, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-             .agg(F.count(F.lit(1)).alias("pair_count")))
-    c1 = words.select(*g, F.col("word").alias("w1"), F.col("_c").alias("_c1"))
-    c2 = words.select(*g, F.col("word").alias("w2"), F.col("_c").alias("_c2"))
-    scored = (pairs.join(c1, [*g, "w1"]).join(c2, [*g, "w2"]).join(totals, g)
-              .withColumn("score", chi_square(F.col("_n"), F.col("_c1"), F.col("_c2"),
-                                              F.col("pair_count"))))
-    top = top_k_within(scored.where(F.col("score").isNotNull()), g, [F.desc("score"), F.asc("w1"), F.asc("w2")], top_n)
-    return top.select(*group_cols, F.col("rank").cast("int").alias("rank"), "w1", "w2",
-                      "pair_count", "score")
+    pairs = rows.select(*g, F.inline(adjacent_pairs(F.col("words")))).groupBy(*g, "w1", "w2").agg(
+        F.count(F.lit(1)).alias("pair_count"))
+    return _best(pairs, words, totals, g, top_n).drop("_g")
 
 
 def windowed_bigrams(tokenised: DataFrame, length: int = 300, slide: int = 30,
                      top_n: int = DEFAULT_TOP_PAIRS) -> DataFrame:
-    """Best pairs per sliding window of the posts' timestamps."""
-    posts = tokenised.where(F.size("words") > 0).select(
-        F.explode(window_starts_micros(bucket_micros("ts", slide), length, slide)).alias("_ws"),
-        "words")
-    best = scored_bigrams(posts, ["_ws"], top_n)
-    return best.select(F.timestamp_micros("_ws").alias("window_start"), "rank", "w1", "w2",
-                       "pair_count", "score")
+    """Best pairs per sliding window of the posts' timestamps.
+
+    Words and pairs are counted per pane of ``slide`` seconds, and only these
+    counts are added up into windows.
+    """
+    posts = tokenised.where(F.size("words") > 0).select("ts", "words")
+    n = F.count(F.lit(1))
+
+    def counts(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+        return sliding_sums(rows, "ts", keys, measures, length, slide).drop("window_end")
+
+    words = counts(posts.select("ts", F.explode("words").alias("word")), ["word"], {"_c": n})
+    pairs = counts(posts.select("ts", F.inline(adjacent_pairs(F.col("words")))), ["w1", "w2"], {"pair_count": n})
+    totals = counts(posts.select("ts", F.size("words").alias("size")), [], {"_n": F.sum("size")})
+    return _best(pairs, words, totals, ["window_start"], top_n)
 
 
 @F.pandas_udf(ArrayType(StringType()))

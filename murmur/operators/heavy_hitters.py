@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from murmur.functions.windows import MICROS, bucket_micros, window_starts_micros
 from murmur.operators.ranking import top_k_within
 
-#: Counters per summary; the estimate error is at most F / (COUNTERS + 1).
-COUNTERS = 2000
+#: Counters per summary; the estimate error is at most F / (COUNTERS + 1).  Up to
+#: 1000 ranks Spark prunes in every task before it brings a pane together, so a
+#: pane's task reads this many words from each other task and not all of them.
+COUNTERS = 999
 
 
 def _prune(df: DataFrame, group: str, value: str, m: int) -> tuple[DataFrame, DataFrame]:

@@ -1,13 +1,14 @@
-"""Final results of the streaming jobs, computed from tables.
+"""Streaming jobs run over a folder of tables, and final results of others.
 
-Each function returns what its streaming counterpart in
-``murmur.streaming.jobs`` has produced once the whole input has been
-replayed; the streams and these batch forms share their operators.
+Relays, the log consumer and word polarity start their stream, read all there is
+and return what it wrote.  Windows that a stream would still hold open come from
+the tables instead, by the operators that the streams use.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from murmur.sources import log as LOG
 from murmur.sources.tables import Tables, table_path
 from murmur.streaming import jobs as J
 
+#: Stop when everything that has arrived so far is read.
+ALL_THERE_IS = {"availableNow": True}
+
 
 def preview_text_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved text of every post in 10 s arrival windows sliding every 5 s."""
@@ -62,25 +66,40 @@ def topic_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.mean_phrase_polarity(sliding_sums(rows, "ts", ["phrase_id"], SE.phrase_measures(), 300, 30))
 
 
+def _folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def stream_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 300 s window every 30 s and word: polarity count, mean, deviation, variance."""
-    t = Tables(spark, data_dir)
-    posts, _ = LOG.decode_messages(t.post_messages)
-    tok = SE.tokenised_posts(SE.enriched_posts(posts, lexicon_from_table(t.sentiment_lexicon)),
-                             stop_set(t.stop_words))
-    return J.word_polarity_windows(SE.sentiment_facts(tok))
+    """Per 300 s window every 30 s and word: polarity count, mean, deviation, variance.
+
+    Streams the log and prints how many messages could not be decoded.
+    """
+    t, folder = Tables(spark, data_dir), _folder(spark, "word-polarity")
+    messages = J.read_log_stream(spark, table_path(data_dir, "post_messages"))
+    for query in J.start_stream_word_polarity(messages, lexicon_from_table(t.sentiment_lexicon), stop_set(t.stop_words),
+                                              folder, f"{folder}/state", ALL_THERE_IS):
+        query.awaitTermination()
+    print("undecodable messages:", spark.read.parquet(f"{folder}/undecodable").count())
+    return J.latest_word_polarity(spark, folder)
+
+
+def _relayed(spark: SparkSession, data_dir: str, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    folder = _folder(spark, "relay")
+    statuses = J.read_status_stream(spark, table_path(data_dir, "statuses"), "parquet")
+    J.start_relay(statuses, chosen, folder, f"{folder}/state", trigger=ALL_THERE_IS).awaitTermination()
+    return J.relayed_messages(spark, folder)
 
 
 def relay_posts_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log messages for the posts that match a tracked phrase."""
-    t = Tables(spark, data_dir)
-    return J.relay_messages(P.topic_filter(t.statuses, phrase_list(t.tracked_phrases)))
+    """Stream statuses to the message log if they match a tracked phrase."""
+    phrases = phrase_list(Tables(spark, data_dir).tracked_phrases)
+    return _relayed(spark, data_dir, lambda first: P.matching_posts(first, phrases))
 
 
 def relay_geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log messages for geolocated posts inside the whole-globe box."""
-    posts = P.resolve_retweets(Tables(spark, data_dir).statuses, extra=["coordinates"])
-    return J.relay_messages(posts.where(P.inside_box()))
+    """Stream geolocated statuses inside the whole-globe box to the message log."""
+    return _relayed(spark, data_dir, lambda first: P.resolve_retweets(first, extra=["coordinates"]).where(P.inside_box()))
 
 
 def live_log_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +109,11 @@ def live_log_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     a broker, ``read_log_stream(servers=...)`` subscribes from the latest
     offsets instead.
     """
-    root = f"{checkpoint_dir(spark)}/log-consumer-{uuid.uuid4().hex}"
+    root = _folder(spark, "log-consumer")
     stream = J.read_log_stream(spark, path=table_path(data_dir, "post_messages"))
     posts, _ = LOG.decode_messages(stream)
     query = (posts.writeStream.format("parquet").option("path", f"{root}/posts")
              .option("checkpointLocation", f"{root}/state")
-             .trigger(availableNow=True).start())
+             .trigger(**ALL_THERE_IS).start())
     query.awaitTermination()
     return spark.read.schema(posts.schema).parquet(f"{root}/posts")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,7 @@ def read_status_stream(spark: SparkSession, path: str, fmt: str = "json",
     reader = spark.readStream.schema(STATUS_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(watched(path))
 
 
 def read_log_stream(spark: SparkSession, path: str | None = None, servers: str | None = None,
@@ -31,14 +33,17 @@ def read_log_stream(spark: SparkSession, path: str | None = None, servers: str |
     if servers:
         return LOG.read_kafka_stream(spark, servers, topic, starting)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if path.rstrip("/").endswith(".parquet"):
-        # One table's file inside a folder of tables: watch the folder, keep its name.
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(watched(path))
+
+
+def watched(path: str) -> str:
+    """A path that a stream may read whether it is a folder or a single ``.parquet`` file.
+
+    Streams take single files only by a pattern.
+    """
+    return f"{path.rstrip('/')[:-1]}[t]" if path.rstrip("/").endswith(".parquet") else path
 
 
 def first_arrivals(statuses: DataFrame) -> DataFrame:
@@ -175,25 +180,52 @@ def relay_messages(posts: DataFrame) -> DataFrame:
                         LOG.encode_post_message(F.col("text"), F.col("is_retweet")).alias("value"))
 
 
-def matched_stream(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> DataFrame:
-    """Stream form of the topic filter."""
-    return P.matching_posts(first_arrivals(statuses), phrases)
+def start_relay(statuses: DataFrame, chosen: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
+                servers: str | None = None, topic: str = LOG.DEFAULT_TOPIC, trigger: dict | None = None) -> StreamingQuery:
+    """Send a message for each post that ``chosen`` keeps of a status stream, once.
 
+    ``chosen`` turns a table of statuses, one delivery each, into posts with
+    ``post_id, text, is_retweet``.  Messages go to Kafka (``servers``) or to a
+    log folder that ``relayed_messages`` reads.
 
-def start_relay(messages: DataFrame, checkpoint: str, servers: str | None = None,
-                topic: str = LOG.DEFAULT_TOPIC, path: str | None = None,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Write relay messages to Kafka (``servers``) or to a log-shaped Parquet folder."""
-    out = messages.select("key", F.col("value").cast("binary").alias("value"), "post_id")
-    if servers:
-        writer = (out.select("key", "value").writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", servers).option("topic", topic))
-    else:
-        writer = out.writeStream.format("parquet").option("path", path)
-    return (writer.option("checkpointLocation", checkpoint)
+    ``<output>/seen`` is a ledger of the statuses of every batch that has been
+    sent.  Later deliveries are looked up there, within the range of ids in the
+    batch, so old parts of the ledger are skipped.  A batch that is replayed after
+    a stop is not sent again if it is in the ledger.  Only a stop between
+    Kafka's acknowledgement and the ledger's can repeat a batch.
+    """
+    spark = statuses.sparkSession
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        first = P.first_deliveries(batch)
+        low, high = batch.agg(F.min("status_id"), F.max("status_id")).first()
+        if batch_id:
+            ledger = spark.read.schema("status_id long, batch_id int").parquet(f"{output}/seen")
+            if ledger.where(F.col("batch_id") == batch_id).isEmpty():
+                first = first.join(ledger.where(F.col("status_id").between(low, high)), "status_id", "left_anti")
+            else:
+                return
+        messages = relay_messages(chosen(first))
+        if servers:
+            (messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+             .option("topic", topic).save())
+        else:
+            (messages.withColumn("topic", F.lit(topic)).write.mode("overwrite")
+             .parquet(f"{output}/messages/batch_id={batch_id}"))
+        first.select("status_id").write.mode("overwrite").parquet(f"{output}/seen/batch_id={batch_id}")
+        batch.unpersist()
+
+    return (statuses.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
+def relayed_messages(spark: SparkSession, output: str, topic: str = LOG.DEFAULT_TOPIC) -> DataFrame:
+    """``post_id, key, value`` of the messages that a relay has written to a log folder."""
+    log = spark.read.schema("post_id long, key binary, value string, topic string").parquet(f"{output}/messages")
+    return log.where(F.col("topic") == topic).select("post_id", "key", "value")
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -120,6 +120,23 @@ def test_preview_prints_some_posts_of_each_closed_window(spark, capsys):
     assert capsys.readouterr().out.count("post ") == 20
 
 
+def test_relay_sends_each_post_once(spark):
+    """Repeated deliveries and restarts add no message."""
+    root = tempfile.mkdtemp(prefix="murmur-relay-")
+
+    def relay():
+        J.start_relay(J.read_status_stream(spark, f"{root}/in", "parquet"), lambda first: P.matching_posts(first, [(1, ["cat"])]),
+                      f"{root}/out", f"{root}/state", trigger=ONCE).awaitTermination()
+        return sorted((r.post_id, r.key, r.value) for r in J.relayed_messages(spark, f"{root}/out").collect())
+
+    land(spark, f"{root}/in", (1, 0, "a cat"), (1, 9, "a late cat"), (2, 1, "a dog"), (5, 1, None))
+    sent = [(1, None, '{"text":"a cat","retweet":false}')]
+    assert relay() == relay() == sent
+    land(spark, f"{root}/in", (1, 20, "a cat"), (2, 21, "now a cat"), (3, 20, "Cat!"))
+    sent.append((3, None, '{"text":"Cat!","retweet":false}'))
+    assert relay() == relay() == sent
+
+
 def test_collector_stops_past_its_limit(spark):
     root = tempfile.mkdtemp(prefix="murmur-collector-")
     for batch, size in enumerate([3, 2, 4, 1]):
