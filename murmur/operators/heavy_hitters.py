@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.windows import MICROS, bucket_micros, window_starts_micros
+from murmur.functions.windows import bucket_micros, window_starts_micros
 from murmur.operators.ranking import top_k_within
 
 #: Counters per summary; the estimate error is at most F / (COUNTERS + 1).  Up to
