@@ -284,8 +284,13 @@ def repeated_by_definition(texts: dict[int, str]) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def test_repeated_passages_beside_a_frequent_line(spark):
-    """Pairs of texts share 20 words and then a 40-word line that all texts have."""
+@pytest.mark.parametrize("sorted_suffixes", [repeats.SORTED, 50])
+def test_repeated_passages_beside_a_frequent_line(spark, monkeypatch, sorted_suffixes):
+    """Pairs of texts share 20 words and then a 40-word line that all texts have.
+
+    The line's suffixes are sorted in one task or, beyond the limit, compared by window.
+    """
+    monkeypatch.setattr(repeats, "SORTED", sorted_suffixes)
     line, texts = prose(60, 40), {}
     for i in range(600):
         own = prose(1000 + i // 2 if i < 60 else 5000 + i, 20)
