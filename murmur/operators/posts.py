@@ -87,16 +87,20 @@ def topic_filter(statuses: DataFrame, phrases: list[tuple[int, list[str]]]) -> D
     return matching_posts(first_deliveries(statuses, ["created_at", "text", "retweeted_status"]), phrases)
 
 
-def matching_posts(first: DataFrame, phrases: list[tuple[int, list[str]]]) -> DataFrame:
-    """``topic_filter`` of a table or stream that holds one delivery of each status."""
+def matching_posts(first: DataFrame, phrases: list[tuple[int, list[str]]], extra: list[str] | None = None) -> DataFrame:
+    """``topic_filter`` of a table or stream that holds one delivery of each status.
+
+    ``extra`` names further status columns to carry along.
+    """
+    extra = extra or []
     posts = first.where(has_text(F.col("text")))
     tokens = F.array_union(topic_tokens(F.col("text")),
                            topic_tokens(F.coalesce(F.col("retweeted_status.text"), F.lit(""))))
-    matched = with_computed(posts, ["status_id", "ingested_at", "text", "retweeted_status"],
+    matched = with_computed(posts, ["status_id", "ingested_at", "text", "retweeted_status", *extra],
                             {"phrase_ids": phrase_matches(tokens, phrases)})
     return matched.where(F.size("phrase_ids") > 0).select(
         F.col("status_id").alias("post_id"),
         F.col("ingested_at").alias("ts"),
         F.col("retweeted_status").isNotNull().alias("is_retweet"),
         resolved_text(F.col("text"), F.col("retweeted_status.text")).alias("text"),
-        "phrase_ids")
+        "phrase_ids", *extra)

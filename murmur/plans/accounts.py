@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.lookups import lexicon_from_table, stop_set
-from murmur.operators import influence, label_model
+from murmur.functions.lookups import lexicon_from_table, phrase_list, stop_set
+from murmur.operators import agreement, cascades, influence, label_model, topics
 from murmur.operators import posts as P
 from murmur.operators import sentiment as SE
 from murmur.operators.collocations import presence_arrays
@@ -44,3 +44,27 @@ def sentiment_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if model.accuracy is not None:
         print(f"held-out accuracy {model.accuracy:.3f}, most frequent label {model.baseline:.3f}")
     return model.label(posts)
+
+
+def polarity_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often lexicon polarity and hand labels agree, on all words and on filtered ones."""
+    t = Tables(spark, data_dir)
+    return agreement.polarity_agreement(P.resolve_retweets(t.statuses), t.post_labels,
+                                        lexicon_from_table(t.sentiment_lexicon), stop_set(t.stop_words))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each reposted post spread."""
+    return cascades.repost_cascades(Tables(spark, data_dir).statuses)
+
+
+def topic_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most shared texts per hour and tracked phrase."""
+    t = Tables(spark, data_dir)
+    return topics.topic_digest(t.statuses, phrase_list(t.tracked_phrases), lexicon_from_table(t.sentiment_lexicon))
+
+
+def topic_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten terms per tracked phrase that could be tracked next."""
+    t = Tables(spark, data_dir)
+    return topics.topic_suggestions(P.resolve_retweets(t.statuses), phrase_list(t.tracked_phrases), stop_set(t.stop_words))

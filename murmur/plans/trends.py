@@ -16,6 +16,8 @@ from murmur.functions import text as TX
 from murmur.functions.windows import sliding_sums
 from murmur.operators import posts as P
 from murmur.operators import trends as TR
+from murmur.operators.bursts import word_bursts as bursts_of_words
+from murmur.session import written
 from murmur.sources.tables import Tables
 
 
@@ -201,7 +203,8 @@ def ranked_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_breakdown_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten words per 900 s window every 15 s, with nested breakdowns."""
-    return TR.trend_breakdown_windows(trend_post_rows(spark, data_dir))
+    # The top words and their detail both need the stemmed posts.
+    return TR.trend_breakdown_windows(written(trend_post_rows(spark, data_dir), "trend-posts"))
 
 
 def approx_top_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +226,9 @@ def hashtag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten words per window whose share of all facts grew most since the 900 s before."""
     return TR.rising_words(trend_post_rows(spark, data_dir))
+
+
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a word was used far more than usual, by the time of writing."""
+    return bursts_of_words(TR.trend_posts(_posts(spark, data_dir),
+                                          _stop(spark, data_dir), _rules(spark, data_dir), ["created_at"]))
