@@ -117,19 +117,24 @@ class _Window:
 
 
 def _read_member(window: _Window, at: int) -> tuple[bytes, int] | None:
-    """The record whose gzip member starts at ``at`` and the offset after it; None if there is none."""
-    reader, parts, start, step = zlib.decompressobj(31), [], at, 16 << 10
+    """The record whose gzip member starts at ``at`` and the offset after it; None if there is none.
+
+    A member that begins as a record but cannot be read to its end is an error.
+    """
+    reader, parts, start, step = zlib.decompressobj(31), [], at, 512
     while not reader.eof:
         data = window.read(at, step)
-        if not data:
-            return None
         try:
+            if not data:
+                raise zlib.error("end of file")
             parts.append(reader.decompress(data))
-        except zlib.error:
-            return None
+        except zlib.error as error:
+            if at == start:
+                return None
+            raise ValueError(f"damaged record at byte {start}: {error}") from error
         if at == start and not parts[0].startswith(b"WARC/"):
             return None
-        at, step = at + len(data), 1 << 20
+        at, step = at + len(data), 16 << 10 if at == start else 1 << 20
     return b"".join(parts), at - len(reader.unused_data)
 
 

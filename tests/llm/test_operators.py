@@ -9,6 +9,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from murmur.llm import (exact_dedup, fingerprints, jaccard_join, language, licences, mixing,
@@ -307,3 +308,15 @@ def test_repeated_passages_of_two_texts_that_repeat_a_line(spark):
     rows = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
     found = sorted(tuple(r) for r in repeats.repeated_passages(rows).collect())
     assert found == [(1, 0, 360_000), (2, 0, 360_000)]
+
+
+def test_damaged_archive_records_are_errors():
+    """Bytes are overwritten or cut off on purpose."""
+    noise = random.Random(5).randbytes(5000)
+    first, second = (warc._member(b"WARC/1.1\r\n" + part) + b"\0" for part in (noise, noise[::-1]))
+    archive = first + second
+    read = lambda data: list(warc._records(warc._Window(pa.BufferReader(data), len(data)), 0, len(data)))
+    assert read(archive) == [b"WARC/1.1\r\n" + noise, b"WARC/1.1\r\n" + noise[::-1]]
+    for damaged in (archive[:3000] + b"\0" * 50 + archive[3050:], archive[:-100]):
+        with pytest.raises(ValueError, match="damaged record"):
+            read(damaged)
