@@ -238,11 +238,13 @@ def trend_breakdown_windows(trend_post_rows: DataFrame, k: int = 10, length: int
     return _breakdowns_of(top, detail)
 
 
-def ranked_breakdowns(detail: DataFrame, k: int = 10) -> DataFrame:
-    """As ``trend_breakdown_windows``, from the window counts of every word, hashtag and flag."""
-    totals = detail.groupBy("window_start", "word").agg(F.sum("count").alias("total_count"))
-    top = top_k_within(totals, ["window_start"], [F.desc("total_count"), F.asc("word")], k)
-    return _breakdowns_of(top, detail)
+def breakdowns_of_panes(counts: DataFrame, k: int = 10, length: int = 900, slide: int = 15) -> DataFrame:
+    """As ``trend_breakdown_windows``, from facts counted per pane: ``ts, word, hashtag, is_retweet, count``."""
+    measure = {"count": F.sum("count")}
+    totals = sliding_sums(counts, "ts", ["word"], measure, length, slide)
+    top = top_k_within(totals, ["window_start"], [F.desc("count"), F.asc("word")], k)
+    ranked = counts.join(top.select("word").distinct(), "word", "left_semi")
+    return _breakdowns_of(top, sliding_sums(ranked, "ts", ["word", "hashtag", "is_retweet"], measure, length, slide))
 
 
 def _breakdowns_of(top: DataFrame, detail: DataFrame) -> DataFrame:

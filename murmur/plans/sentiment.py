@@ -151,10 +151,6 @@ def approx_distinct_posts_by_window(spark: SparkSession, data_dir: str) -> DataF
     return SE.approx_distinct_posts(_tokenised(spark, data_dir))
 
 
-def sentiment_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SE.sentiment_window_report(_tokenised(spark, data_dir))
-
-
 def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return CO.scored_bigrams(_tokenised(spark, data_dir).select("words"), [])
 

@@ -1,8 +1,8 @@
 """Streaming jobs run over a folder of tables, and final results of others.
 
-Relays, the log consumer and word polarity start their stream, read all there is
-and return what it wrote.  Windows that a stream would still hold open come from
-the tables instead, by the operators that the streams use.
+Most jobs start their stream, read all there is and return what it wrote.
+Windowed reports are then resumed with a last row, which closes their windows.
+Previews and event-time top words come from the tables instead.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions.lookups import lexicon_from_table, phrase_list, singular_rule_list, stop_set
-from murmur.functions.windows import sliding_sums
 from murmur.operators import posts as P
-from murmur.operators import sentiment as SE
 from murmur.operators import trends as TR
 from murmur.operators.ranking import top_k_within
 from murmur.operators.watermarks import watermarked_window_sums
@@ -24,6 +23,7 @@ from murmur.session import checkpoint_dir
 from murmur.sources import log as LOG
 from murmur.sources.tables import Tables, table_path
 from murmur.streaming import jobs as J
+from murmur.streaming import reports as R
 
 #: Stop when everything that has arrived so far is read.
 ALL_THERE_IS = {"availableNow": True}
@@ -58,16 +58,61 @@ def trend_corrections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return TR.top_word_corrections(stream_top_words(spark, data_dir, k=k), TR.top_words_by_window(posts, k))
 
 
+def _folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _run_to_end(rows: DataFrame, last: dict, folder: str, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+    """Run windowed reports over all rows there are, then resume them with a last row, which closes their windows."""
+    def resume() -> None:
+        for query in start(R.until_end(rows, f"{folder}/end")):
+            query.awaitTermination()
+
+    resume()
+    R.end_stream(rows, last, f"{folder}/end")
+    resume()
+
+
+def _first_arrivals(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    statuses = J.read_status_stream(spark, table_path(data_dir, "statuses"), "parquet")
+    J.start_first_arrivals(statuses, f"{folder}/first", f"{folder}/first-state", ALL_THERE_IS).awaitTermination()
+    return J.read_status_stream(spark, f"{folder}/first", "parquet")
+
+
+def trend_breakdown_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten words per 900 s window every 15 s, each with its hashtag-by-repost breakdown."""
+    t, folder = Tables(spark, data_dir), _folder(spark, "trend-breakdowns")
+    stop, rules = stop_set(t.stop_words), singular_rule_list(t.singular_rules)
+    _run_to_end(_first_arrivals(spark, data_dir, folder), R.LAST_STATUS, folder, lambda first: [
+        R.start_trend_breakdowns(first, stop, rules, folder, f"{folder}/state", ALL_THERE_IS)])
+    return spark.read.parquet(f"{folder}/windows").drop("batch_id")
+
+
+def trend_breakdown_json_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed breakdowns as one JSON document per top word."""
+    return TR.window_breakdown_json(trend_breakdown_windows(spark, data_dir))
+
+
 def topic_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, reposts and mean polarity per tracked phrase and 300 s window every 30 s."""
-    t = Tables(spark, data_dir)
-    matched = P.topic_filter(t.statuses, phrase_list(t.tracked_phrases))
-    rows = SE.phrase_polarity(matched, lexicon_from_table(t.sentiment_lexicon))
-    return SE.mean_phrase_polarity(sliding_sums(rows, "ts", ["phrase_id"], SE.phrase_measures(), 300, 30))
+    t, folder = Tables(spark, data_dir), _folder(spark, "topic-sentiment")
+    phrases, lexicon = phrase_list(t.tracked_phrases), lexicon_from_table(t.sentiment_lexicon)
+    _run_to_end(_first_arrivals(spark, data_dir, folder), R.LAST_STATUS, folder, lambda first: [
+        R.start_topic_sentiment(first, phrases, lexicon, f"{folder}/windows", f"{folder}/state", ALL_THERE_IS)])
+    return spark.read.parquet(f"{folder}/windows").drop("batch_id")
 
 
-def _folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+def sentiment_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 300 s window every 30 s and word: facts, polarity sum, reposts, posts and rank.
+
+    Prints how many messages each window has, and how many of them could not be decoded.
+    """
+    t, folder = Tables(spark, data_dir), _folder(spark, "sentiment-report")
+    lexicon, stop = lexicon_from_table(t.sentiment_lexicon), stop_set(t.stop_words)
+    messages = J.read_log_stream(spark, table_path(data_dir, "post_messages"))
+    _run_to_end(messages, R.LAST_MESSAGE, folder, lambda rows: R.start_sentiment_report(
+        rows, lexicon, stop, folder, f"{folder}/state", ALL_THERE_IS))
+    return spark.read.parquet(f"{folder}/words").drop("batch_id")
 
 
 def stream_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

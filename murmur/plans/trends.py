@@ -17,7 +17,6 @@ from murmur.functions.windows import sliding_sums
 from murmur.operators import posts as P
 from murmur.operators import trends as TR
 from murmur.operators.bursts import word_bursts as bursts_of_words
-from murmur.session import written
 from murmur.sources.tables import Tables
 
 
@@ -201,23 +200,12 @@ def ranked_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.ranked_hashtags(hashtag_window_reduce(spark, data_dir))
 
 
-def trend_breakdown_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten words per 900 s window every 15 s, with nested breakdowns."""
-    # The top words and their detail both need the stemmed posts.
-    return TR.trend_breakdown_windows(written(trend_post_rows(spark, data_dir), "trend-posts"))
-
-
 def approx_top_words_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """About ten top words per 900 s window every 15 s, from bounded summaries."""
     from murmur.operators.heavy_hitters import approx_top_words
     return approx_top_words(TR.post_word_weights(trend_post_rows(spark, data_dir)))
 
 
-def trend_breakdown_json_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windowed breakdowns as one JSON document per top word."""
-    return TR.window_breakdown_json(trend_breakdown_windows(spark, data_dir))
-
-
 def hashtag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hashtag: total facts and the sorted word x repost breakdown."""
     return TR.hashtag_breakdown(word_hashtag_counts(spark, data_dir))

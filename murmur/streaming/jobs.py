@@ -46,22 +46,27 @@ def watched(path: str) -> str:
     return f"{path.rstrip('/')[:-1]}[t]" if path.rstrip("/").endswith(".parquet") else path
 
 
-def first_arrivals(statuses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a status, however late they come.
-
-    The state keeps every ``status_id``; long streams need a state store on disk.
-    """
-    return statuses.dropDuplicates(["status_id"])
-
-
 def start_first_arrivals(statuses: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Write each status once to a Parquet folder.
+    """Write each status once to a Parquet folder: the earliest delivery of the batch that brings it first.
 
-    Reports that read the folder need not look for repeats themselves.
+    Reports that read the folder need not look for repeats themselves.  Later
+    deliveries are looked up in the folder, within the range of ids in the batch,
+    so the stream keeps no state.
     """
-    return (first_arrivals(statuses).writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint)
+    spark = statuses.sparkSession
+    spark.createDataFrame([], STATUS_SCHEMA).write.mode("ignore").parquet(f"{output}/batch_id=-1")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed = spark.read.schema("status_id long, batch_id int").parquet(output)
+        if not landed.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # a replay of a batch that was written before a stop
+        low, high = batch.agg(F.min("status_id"), F.max("status_id")).first()
+        known = landed.where(F.col("status_id").between(low, high))
+        (P.first_deliveries(batch).join(known, "status_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
+
+    return (statuses.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
@@ -97,13 +102,12 @@ def watermarked_top_words(facts: DataFrame, delay: str = "10 minutes",
 
 
 def write_ranked_windows(output: str, k: int = 10):
-    """``foreachBatch`` sink: rank closed windows and overwrite them by window."""
+    """``foreachBatch`` sink: rank the windows that closed; a replayed batch replaces its own."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(F.col("w.start").alias("window_start"), "word", "total_count")
         top = top_k_within(counts, ["window_start"], [F.desc("total_count"), F.asc("word")], k)
         (top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "total_count")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_start").parquet(output))
+         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
     return sink
 
 

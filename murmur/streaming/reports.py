@@ -1,11 +1,15 @@
 """Streaming reports that give each sliding window once, when it has closed.
 
-Windows are written to a folder of their own each, so a batch that is replayed
-after a stop replaces its windows and adds nothing.
+The windows that close in a batch are written to the folder of that batch, so a
+batch that is replayed after a stop replaces its windows and adds nothing.
+
+A window closes when later rows arrive.  Where no more will come, ``until_end``
+and ``end_stream`` add a last row, which closes the windows that are still open.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions.lookups import Lexicon
+from murmur.functions.windows import MICROS
 from murmur.operators import posts as P
 from murmur.operators import sentiment as SE
 from murmur.operators import trends as TR
@@ -23,6 +28,24 @@ from murmur.streaming.jobs import resolved_stream
 #: How far behind the latest row a window's last rows may arrive.
 ARRIVAL_DELAY = "10 seconds"
 
+#: Later than any post.  Windows of this time never close, so last rows appear in no report.
+_END = dt.datetime(9999, 1, 1)
+LAST_STATUS = {"status_id": -1, "created_at": _END, "ingested_at": _END, "text": "end"}
+LAST_MESSAGE = {"topic": LOG.DEFAULT_TOPIC, "partition": -1, "offset": -1, "timestamp": _END,
+                "value": bytearray(b'{"text": "end"}')}
+
+
+def until_end(rows: DataFrame, folder: str) -> DataFrame:
+    """A stream that also reads the last row which ``end_stream`` writes to ``folder``."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(folder)
+    return rows.unionByName(spark.readStream.schema(rows.schema).parquet(folder))
+
+
+def end_stream(rows: DataFrame, last: dict, folder: str) -> None:
+    """Close all windows of the reports on ``until_end(rows, folder)`` when they next run."""
+    rows.sparkSession.createDataFrame([last], rows.schema).write.mode("append").parquet(folder)
+
 
 def closed_sums(rows: DataFrame, ts: str, keys: list[str], measures: dict[str, Column], length: int,
                 slide: int) -> DataFrame:
@@ -42,12 +65,11 @@ def closed_sums(rows: DataFrame, ts: str, keys: list[str], measures: dict[str, C
 
 def write_windows(closed: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
                   trigger: dict | None = None, show: bool = False) -> StreamingQuery:
-    """Finish the windows that closed in a batch, write them by window and, with ``show``, print them."""
+    """Finish the windows that closed in a batch, write them and, with ``show``, print them."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         done = finish(batch).persist()
-        (done.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_start").parquet(output))
+        done.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         if show:
             for row in done.orderBy("window_start").toLocalIterator():
                 print(*row)
@@ -75,12 +97,38 @@ def start_trend_breakdowns(first: DataFrame, stop: list[str], rules, output: str
 
     ``first`` streams the folder that ``start_first_arrivals`` writes.  With
     ``as_json`` the breakdowns are JSON documents, which are printed too.
+
+    Facts are counted per 15 s.  Finished counts go to ``<output>/panes``, and the
+    windows that close are added up from there into ``<output>/windows``.  So the
+    state holds the facts of the last seconds only, and none of them once per window.
     """
+    spark = first.sparkSession
     posts = resolved_stream(first.withWatermark("ingested_at", ARRIVAL_DELAY)).select("post_id", "ts", "is_retweet", "text")
-    detail = closed_sums(TR.facts_of(TR.trend_posts(posts, stop, rules)), "ts", ["word", "hashtag", "is_retweet"],
-                         {"count": F.count(F.lit(1))}, 900, 15)
-    finish = (lambda batch: TR.window_breakdown_json(TR.ranked_breakdowns(batch))) if as_json else TR.ranked_breakdowns
-    return write_windows(detail, finish, output, checkpoint, trigger, show=as_json)
+    keys = ["word", "hashtag", "is_retweet"]
+    panes = (TR.facts_of(TR.trend_posts(posts, stop, rules)).groupBy(F.window("ts", "15 seconds").alias("pane"), *keys)
+             .agg(F.count(F.lit(1)).alias("count")).select(F.col("pane.start").alias("ts"), *keys, "count"))
+    closed = closed_sums(posts, "ts", [], {"count": F.count(F.lit(1))}, 900, 15).select(
+        F.col("window_start").alias("ts"), *[F.lit(None).cast(panes.schema[k].dataType).alias(k) for k in keys], "count")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.where("word is not null").write.mode("overwrite").parquet(f"{output}/panes/batch_id={batch_id}")
+        low, high = batch.where("word is null").agg(
+            F.coalesce(F.min(F.unix_micros("ts")), F.lit(0)), F.coalesce(F.max(F.unix_micros("ts")), F.lit(-1))).first()
+        at = lambda micros: F.timestamp_micros(F.lit(micros))
+        counts = spark.read.schema(batch.schema).parquet(f"{output}/panes").where(
+            (F.col("ts") >= at(low)) & (F.col("ts") < at(high + 900 * MICROS)))
+        done = TR.breakdowns_of_panes(counts, 10, 900, 15).where(F.col("window_start").between(at(low), at(high)))
+        if as_json:
+            done = TR.window_breakdown_json(done)
+        done.write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
+        if as_json:
+            for row in spark.read.parquet(f"{output}/windows/batch_id={batch_id}").orderBy("window_start", "rank").toLocalIterator():
+                print(*row)
+        batch.unpersist()
+
+    return (panes.unionByName(closed).writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
 def start_topic_sentiment(first: DataFrame, phrases: list[tuple[int, list[str]]], lexicon: Lexicon, output: str,

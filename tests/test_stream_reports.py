@@ -65,7 +65,7 @@ def test_trend_breakdowns_and_topic_sentiment(spark):
 
     def written():
         return [rows_of(spark.read.parquet(f"{root}/{name}"), *columns) for name, columns in (
-            ("trends", ("window_start", "window_end", "rank", "word", "total_count", "breakdown")),
+            ("trends/windows", ("window_start", "window_end", "rank", "word", "total_count", "breakdown")),
             ("topics", ("window_start", "window_end", "phrase_id", "posts", "retweets", "mean_polarity")))]
 
     statuses = spark.read.parquet(f"{root}/in")
@@ -82,6 +82,31 @@ def test_trend_breakdowns_and_topic_sentiment(spark):
     assert written() == [trends, topics]
 
 
+def test_first_arrivals_and_last_rows(spark):
+    """The earliest delivery counts, later ones add nothing, and a last row closes the open windows."""
+    root = tempfile.mkdtemp(prefix="murmur-arrivals-")
+
+    def arrive():
+        J.start_first_arrivals(J.read_status_stream(spark, f"{root}/in", "parquet"), f"{root}/first", f"{root}/first-state",
+                               ONCE).awaitTermination()
+        return rows_of(spark.read.parquet(f"{root}/first"), "status_id", "ingested_at", "text")
+
+    def report(first):
+        R.start_topic_sentiment(R.until_end(first, f"{root}/end"), [(7, ["cat"])], LEXICON, f"{root}/topics",
+                                f"{root}/topics-state", ONCE).awaitTermination()
+        return rows_of(spark.read.parquet(f"{root}/topics"), "phrase_id", "posts", "mean_polarity")
+
+    land(spark, f"{root}/in", (1, 9, "bad cat"), (1, 2, "good cat"), (2, 5, "dog"))
+    kept = [("1", "2024-01-01 00:00:02", "good cat"), ("2", "2024-01-01 00:00:05", "dog")]
+    assert arrive() == kept
+    land(spark, f"{root}/in", (1, 1, "cat"), (3, 20, "cat"))
+    assert arrive() == arrive() == [*kept, ("3", "2024-01-01 00:00:20", "cat")]
+    first = J.read_status_stream(spark, f"{root}/first", "parquet")
+    assert report(first) == []
+    R.end_stream(first, R.LAST_STATUS, f"{root}/end")
+    assert report(first) == report(first) == [("7", "2", "0.25")] * 10
+
+
 def test_sentiment_streams(spark):
     root = tempfile.mkdtemp(prefix="murmur-reports-")
     start = lambda: J.read_log_stream(spark, f"{root}/in")
