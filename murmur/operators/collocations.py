@@ -49,6 +49,8 @@ def adjacent_pairs(words: Column) -> Column:
 
 def _best(pairs: DataFrame, words: DataFrame, totals: DataFrame, group_cols: list[str], top_n: int) -> DataFrame:
     """Score counted ``pairs`` by the counts of their ``words`` and the group ``totals``."""
+    # The counts are many more rows than Spark expects of them, too many to send to every task.
+    words = words.hint("merge")
     c1 = words.withColumnsRenamed({"word": "w1", "_c": "_c1"})
     c2 = words.withColumnsRenamed({"word": "w2", "_c": "_c2"})
     scored = (pairs.join(c1, [*group_cols, "w1"]).join(c2, [*group_cols, "w2"]).join(totals, group_cols)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from murmur.functions.lookups import lexicon_from_table
+from murmur.operators import collocations as CO
 from murmur.operators import sentiment as SE
 from murmur.plans import sentiment
 from murmur.sources.tables import Tables
@@ -74,3 +75,11 @@ def test_vocabulary_filter_keeps_facts_of_the_most_common_words(spark, odd_dir,
     found = SE.top_vocabulary_filter(tokenised, SE.sentiment_facts(tokenised), 7)
     assert rows(found, "post_id", "word", "hashtag") == Counter(
         (m.post_id, w, h) for m in messages for w in set(m.words) & kept for h in set(m.hashtags))
+
+
+def test_word_counts_are_not_broadcast_to_pairs(spark, capsys):
+    posts = spark.createDataFrame([(["good", "day", "all"],), (["good", "day"],)], "words array<string>")
+    best = CO.scored_bigrams(posts, [])
+    best.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
+    assert {(r.w1, r.w2, r.pair_count) for r in best.collect()} == {("good", "day", 2), ("day", "all", 1)}
