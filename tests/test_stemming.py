@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from murmur.functions.stemming import singularise, stem_word, stem_words
+from murmur.functions.stemming import singular_stems, singularise, stem_word, stem_words
 
 # Published English Snowball (Porter2) outputs.
 KNOWN_STEMS = {
@@ -60,3 +60,10 @@ def test_singular_rules_first_match_wins(spark):
     df = spark.createDataFrame([(w,) for w in cases], "w string")
     got = {r.w: r.s for r in df.select("w", singularise(F.col("w"), RULES).alias("s")).collect()}
     assert got == cases
+
+
+def test_singular_stems_of_repeated_words(spark):
+    rows = [(["boxes", "is", "cities", "boxes"],), ([],), (None,), (["children", "running"],)] * 50
+    df = spark.createDataFrame(rows, "w array<string>").coalesce(1)
+    got = [r[0] for r in df.select(singular_stems(F.col("w"), RULES, 3)).collect()]
+    assert got == [["box", "citi", "box"], [], None, ["child", "run"]] * 50

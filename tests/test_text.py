@@ -65,3 +65,11 @@ def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame([(["the", "cat", "the", "sat", "cat"],)], "t array<string>")
     out = df.select(TX.drop_stop_words(F.col("t"), ["the"])).first()[0]
     assert out == ["cat", "sat", "cat"]
+
+
+def test_cleaners_handle_texts_in_batches(spark, capsys):
+    df = spark.createDataFrame([("RT @Ann Go\u00a0on #Now http://x.y \u0130t",)], "text string")
+    cleaned = df.select(TX.clean_keep_hashtags("text"), TX.clean_strip_hashtags("text"))
+    assert tuple(cleaned.first()) == ("ann goon #now  it", " goon   it")
+    cleaned.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
