@@ -24,3 +24,14 @@ def test_sliding_sums_across_blocks(spark):
     whole = sliding_sums(table, "ts", [], {"n": F.count(F.lit(1))}, 30, 10).collect()
     assert {(r.window_start - EPOCH).total_seconds(): r.n for r in whole} == {
         start: expected[start, "busy"] + expected[start, "calm"] for start, _ in expected}
+
+
+def test_whole_numbers_are_not_copied_into_every_window(spark, capsys):
+    rows = [(EPOCH, "a", 0), (EPOCH + dt.timedelta(seconds=10), "a", 5), (EPOCH + dt.timedelta(seconds=70), "a", -5)]
+    sums = sliding_sums(spark.createDataFrame(rows, "ts timestamp, word string, n long"), "ts", ["word"],
+                        {"n": F.sum("n")}, 30, 10)
+    assert {((r.window_start - EPOCH).total_seconds()): r.n for r in sums.collect()} == {
+        -20: 0, -10: 5, 0: 5, 10: 5, 50: -5, 60: -5, 70: -5}
+    sums.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("explode(sequence(_ws") < plan.index("HashAggregate")  # windows come after the last sum
