@@ -195,3 +195,16 @@ def test_corrections_complete_the_published_words(spark):
     once = TR.corrected_top_words(published, changes)
     for result in (once, TR.corrected_top_words(once, changes)):
         assert sorted(map(tuple, result.select(complete.columns).collect())) == sorted(map(tuple, complete.collect()))
+
+
+def test_rising_words_read_posts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(words):
+        read.add(1)
+        return words
+
+    posts = _posts(spark, [(i, 15 * i, False, ["a", f"w{i}"], ["#x"]) for i in range(12)])
+    assert TR.rising_words(posts.withColumn("words", counted.asNondeterministic()("words")), 2, 60, 15).collect()
+    assert read.value == 12
