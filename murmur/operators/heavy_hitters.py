@@ -2,9 +2,9 @@
 
 Each pane is reduced to a Misra-Gries summary of at most ``m`` counters:
 keep the ``m`` largest counts and subtract the ``(m+1)``-th largest from each.
-Words that reach zero stay, so a pane of equally frequent words keeps its windows.  Summaries are mergeable: a window adds the summaries
-of its panes and prunes the sum the same way.  Adding back everything that
-was subtracted (``D``) turns the under-estimates into over-estimates with
+Words that reach zero stay, so a pane of equally frequent words keeps its
+windows.  Summaries are mergeable: a window adds the summaries of its panes.
+Adding back everything that was subtracted (``D``) turns the under-estimates into over-estimates with
 ``c <= estimate <= c + D`` and ``D <= F / (m + 1)`` for ``F`` facts in the
 window.  Per window at most ``panes x m`` rows are ever held.
 """
@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.windows import bucket_micros, window_starts_micros
+from murmur.functions.windows import bucket_micros, pane_sums
 from murmur.operators.ranking import top_k_within
+from murmur.session import written
 
 #: Counters per summary; the estimate error is at most F / (COUNTERS + 1).  Up to
 #: 1000 ranks Spark prunes in every task before it brings a pane together, so a
@@ -23,35 +24,22 @@ from murmur.operators.ranking import top_k_within
 COUNTERS = 999
 
 
-def _prune(df: DataFrame, group: str, value: str, m: int) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries pruning per group: ``(kept rows, group decrement)``."""
-    w = Window.partitionBy(group).orderBy(F.desc(value), F.asc("word"))
-    ranked = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m + 1)
-    cut = ranked.where(F.col("_r") == m + 1).select(group, F.col(value).alias("_cut"))
-    kept = (ranked.where(F.col("_r") <= m).join(cut, group, "left")
-            .select(group, "word", (F.col(value) - F.coalesce("_cut", F.lit(0))).alias(value)))
-    return kept, cut
-
-
 def approx_top_words(weights: DataFrame, k: int = 10, m: int = COUNTERS, length: int = 900,
                      slide: int = 15) -> DataFrame:
     """``window_start, word, count_estimate`` for about the ``k`` top words per window.
 
-    ``weights`` holds ``ts, word, n_hashtags`` (facts per post and word).
+    ``weights`` holds ``ts, word, n_hashtags`` (facts per post and word).  At most
+    ``m`` words are given per window.
     """
     panes = (weights.groupBy(bucket_micros("ts", slide).alias("_pane"), "word")
              .agg(F.sum("n_hashtags").alias("c")))
-    summary, pane_cut = _prune(panes, "_pane", "c", m)
-    starts = F.explode(window_starts_micros(F.col("_pane"), length, slide)).alias("_ws")
-    all_panes = panes.select("_pane").distinct().join(pane_cut, "_pane", "left")
-    window_cut = (all_panes.select(starts, F.coalesce("_cut", F.lit(0)).alias("_d"))
-                  .groupBy("_ws").agg(F.sum("_d").alias("_d1")))
-    merged = (summary.select(starts, "word", "c").groupBy("_ws", "word")
-              .agg(F.sum("c").alias("s")))
-    kept, win_cut = _prune(merged, "_ws", "s", m)
-    est = (kept.join(window_cut, "_ws").join(win_cut, "_ws", "left")
-           .select("_ws", "word",
-                   (F.col("s") + F.col("_d1") + F.coalesce("_cut", F.lit(0))).alias("count_estimate")))
-    top = top_k_within(est, ["_ws"], [F.desc("count_estimate"), F.asc("word")], k)
+    ranked = top_k_within(panes, ["_pane"], [F.desc("c"), F.asc("word")], m + 1, "_r")
+    cut = F.max(F.when(F.col("_r") == m + 1, F.col("c"))).over(Window.partitionBy("_pane"))
+    summary = written(ranked.withColumn("_cut", F.coalesce(cut, F.lit(0))).where(F.col("_r") <= m)
+                      .select("_pane", "word", (F.col("c") - F.col("_cut")).alias("c"), "_cut"), "word-summaries")
+    taken = pane_sums(summary.groupBy("_pane").agg(F.max("_cut").alias("_d")), [], ["_d"], length, slide).select("_ws", "_d")
+    sums = pane_sums(summary, ["word"], ["c"], length, slide).select("_ws", "word", "c")
+    # What pruning a window takes off its words is added back, so their order and estimates do not depend on it.
+    top = top_k_within(sums, ["_ws"], [F.desc("c"), F.asc("word")], min(k, m)).join(F.broadcast(taken), "_ws")
     return top.select(F.timestamp_micros("_ws").alias("window_start"), "word",
-                      F.col("count_estimate").cast("long").alias("count_estimate"))
+                      (F.col("c") + F.col("_d")).cast("long").alias("count_estimate"))

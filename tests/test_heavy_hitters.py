@@ -38,3 +38,17 @@ def test_tied_words_keep_their_windows(spark):
     found = approx_top_words(tied, k=3, m=8).collect()
     assert len({r.window_start for r in found}) == 60
     assert {r.count_estimate for r in found} == {1}
+
+
+def test_posts_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        read.add(1)
+        return n
+
+    at = dt.datetime(2024, 1, 1)
+    weights = spark.createDataFrame([(at, f"w{i}", 1) for i in range(20)], "ts timestamp, word string, n long")
+    assert len(approx_top_words(weights.select("ts", "word", counted("n").alias("n_hashtags")), k=3).collect()) == 180
+    assert read.value == 20
