@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from murmur.llm.storage import saved
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space before it.
+WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 #: Key ranges per source; only one of them is sorted row by row in each pass.
 KEY_BINS = 4096
@@ -31,8 +32,12 @@ PASSES = 4
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text: runs without ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """Words of a text: runs without ASCII white space; 0 for null.
+
+    One character stands for each word, so no list of all words is made.
+    """
+    marks = F.rtrim(F.regexp_replace(text, WORD, "x"), F.lit(" \t\n\x0b\f\r"))
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def word_length_quality(text: Column, words: Column) -> Column:
@@ -84,39 +89,35 @@ def _selected(passes: int) -> Column:
 
 def _next_cut(items: DataFrame, plan: DataFrame) -> DataFrame:
     """Offer each source's gap to the rows that are left and fit; append the cut."""
-    fits = (items.join(plan.select("source", "gap", "cuts"), items["source"].eqNullSafe(plan["source"]))
-            .drop(plan["source"]).where(~_selected(PASSES) & (F.col("size") <= F.col("gap"))
-                                        & (F.col("size") > 0))
-            .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS)))
-    in_order = Window.partitionBy("source").orderBy("bin")
-    bins = (fits.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"), F.first("gap").alias("gap"),
+    fits = (items.join(F.broadcast(plan.select("number", "gap", "cuts")), "number")
+            .where(~_selected(PASSES) & (F.col("size") <= F.col("gap")))
+            .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS).cast("int")))
+    in_order = Window.partitionBy("number").orderBy("bin")
+    bins = (fits.groupBy("number", "bin").agg(F.sum("size").alias("bin_size"), F.first("gap").alias("gap"),
                                               F.max("key").alias("bin_key"))
             .withColumn("upto", F.sum("bin_size").over(in_order)))
-    whole = bins.where("upto <= gap").groupBy("source").agg(
+    whole = bins.where("upto <= gap").groupBy("number").agg(
         F.max("upto").alias("taken"), F.max("bin_key").alias("key"))
-    edge = bins.where("upto > gap").groupBy("source").agg(
+    edge = bins.where("upto > gap").groupBy("number").agg(
         F.min(F.struct("bin", (F.col("upto") - F.col("bin_size")).alias("before"))).alias("edge"))
-    edge = edge.select(F.col("source").alias("_source"), "edge.*").withColumnRenamed("bin", "_bin")
-    by_key = Window.partitionBy("source").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
-    part = (fits.join(edge, fits["source"].eqNullSafe(edge["_source"]) & (fits["bin"] == edge["_bin"]))
+    by_key = Window.partitionBy("number").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
+    part = (fits.join(F.broadcast(edge.select("number", "edge.*")), ["number", "bin"])
             .withColumn("upto", F.col("before") + F.sum("size").over(by_key)).where("upto <= gap")
-            .groupBy("source").agg(F.max("upto").alias("taken"), F.max("key").alias("key")))
-    cut = whole.unionByName(part).groupBy("source").agg(
-        F.max("taken").alias("cut_taken"), F.max("key").alias("cut_key")).withColumnRenamed("source", "_source")
+            .groupBy("number").agg(F.max("upto").alias("taken"), F.max("key").alias("key")))
+    cut = whole.unionByName(part).groupBy("number").agg(F.max("taken").alias("cut_taken"), F.max("key").alias("cut_key"))
     new = F.struct(F.col("gap").alias("gap"), F.coalesce("cut_key", F.lit(-1.0)).alias("key"))
-    return (plan.join(cut, plan["source"].eqNullSafe(cut["_source"]), "left")
-            .select("source", "source_size", "target", "epochs",
+    return (plan.join(cut, "number", "left")
+            .select("number", "source", "source_size", "target", "epochs",
                     (F.col("gap") - F.coalesce("cut_taken", F.lit(0))).alias("gap"),
                     F.concat("cuts", F.array(new)).alias("cuts")))
 
 
 def _last_document(items: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``last`` (size, key): the document left that brings a source nearest to its target, if any brings it nearer."""
-    of = plan.select(F.col("source").alias("_source"), "gap", "cuts")
-    nearer = (items.join(of, items["source"].eqNullSafe(of["_source"]))
-              .where(~_selected(PASSES) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
-              .groupBy("_source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "key", "size")).alias("last")))
-    return plan.join(nearer, plan["source"].eqNullSafe(nearer["_source"]), "left").drop("_source")
+    nearer = (items.join(F.broadcast(plan.select("number", "gap", "cuts")), "number")
+              .where(~_selected(PASSES) & (F.col("size") < 2 * F.col("gap")))
+              .groupBy("number").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "key", "size")).alias("last")))
+    return plan.join(nearer, "number", "left")
 
 
 def _times_taken() -> Column:
@@ -127,17 +128,25 @@ def _times_taken() -> Column:
 
 def plan_mix(items: DataFrame, shares: Sequence[float], total_ratio: float,
              max_epochs: float) -> DataFrame:
-    """Epochs, cuts and last document per source for rows (source, size, key)."""
+    """Epochs, cuts and last document per source for rows (source, size, key).
+
+    Sources are numbered, since Spark keeps a broadcast table with whole numbers as
+    keys in much less memory than one with strings.
+    """
     sizes = items.groupBy("source").agg(F.sum("size").alias("source_size"))
     epochs = F.when(F.col("source_size") > 0,
                     F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(0))
     plan = saved(source_targets(sizes, shares, total_ratio, max_epochs)
+                 .withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
                  .withColumn("epochs", epochs.cast("long"))
                  .withColumn("gap", F.greatest(F.lit(0.0), F.col("target") - F.col("epochs") * F.col("source_size")))
                  .withColumn("cuts", F.expr("cast(array() as array<struct<gap:double,key:double>>)")), "mix")
+    of = plan.select("number", F.col("source").alias("_source"))
+    worded = saved(items.where("size > 0").join(of, F.col("source").eqNullSafe(F.col("_source")))
+                   .select("number", "size", "key"), "mix-items")
     for _ in range(PASSES):
-        plan = saved(_next_cut(items, plan), "mix")
-    return saved(_last_document(items, plan), "mix")
+        plan = saved(_next_cut(worded, plan), "mix")
+    return saved(_last_document(worded, plan), "mix").drop("number")
 
 
 def _items(docs: DataFrame, seed: int) -> DataFrame:
