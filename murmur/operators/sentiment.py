@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions.compute import with_computed
+from murmur.functions.compute import once, with_computed
 from murmur.functions.hashed import hashed_lookup
 from murmur.functions.lookups import Lexicon
 from murmur.functions.text import (clean_strip_hashtags, drop_stop_words,
@@ -35,7 +35,7 @@ def polarity(tokens: Column, lexicon: Lexicon) -> Column:
     score, intensity = hashed_lookup(lexicon.scores), hashed_lookup(lexicon.intensities)
     negations = lexicon.negations
 
-    def scored(t, i):
+    def scored(tokens, t, i):
         s = score(t)
         prev = F.element_at(tokens, F.greatest(i, F.lit(1)))
         negated = prev.isin(negations) if negations else F.lit(False)
@@ -44,9 +44,12 @@ def polarity(tokens: Column, lexicon: Lexicon) -> Column:
                   .otherwise(F.coalesce(intensity(prev), F.lit(1.0))))
         return F.when(s.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s * factor)))
 
-    values = F.filter(F.transform(tokens, scored), lambda v: v.isNotNull())
-    total = F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+    def mean(values):
+        total = F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+        return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+
+    values = once(tokens, lambda ts: F.transform(ts, lambda t, i: scored(ts, t, i)))
+    return once(F.filter(values, lambda v: v.isNotNull()), mean)
 
 
 def enriched_posts(messages: DataFrame, lexicon: Lexicon) -> DataFrame:

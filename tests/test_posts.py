@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from murmur.operators.posts import topic_filter
+from murmur.functions.text import topic_tokens
+from murmur.operators.posts import phrase_matches, topic_filter
 
 ORIGINAL = "struct<status_id:long,user_id:long,screen_name:string,created_at:timestamp,text:string>"
 
@@ -19,3 +20,8 @@ def test_topic_filter_needs_every_word(spark):
     assert {(r.post_id, r.text, r.is_retweet, *r.phrase_ids) for r in found} == {
         (1, "Rain, in SPAIN!", False, 7), (4, "Spain has rain", True, 7)}
     assert len(found) == 2
+
+
+def test_tokens_are_made_once_per_text(spark):
+    tokens = topic_tokens("text")
+    assert str(phrase_matches(tokens, [(7, ["rain", "spain"]), (8, ["snow"])])).count("split(") == str(tokens).count("split(")
