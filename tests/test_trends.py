@@ -208,3 +208,12 @@ def test_rising_words_read_posts_once(spark):
     posts = _posts(spark, [(i, 15 * i, False, ["a", f"w{i}"], ["#x"]) for i in range(12)])
     assert TR.rising_words(posts.withColumn("words", counted.asNondeterministic()("words")), 2, 60, 15).collect()
     assert read.value == 12
+
+
+def test_words_of_a_text_take_one_step(spark, capsys):
+    posts = spark.createDataFrame([(1, EPOCH, False, "RT the Cats, cats #Dogs and\ndogs! #Dogs #"), (2, EPOCH, True, "the #a#b")],
+                                  "post_id long, ts timestamp, is_retweet boolean, text string")
+    rows = TR.trend_posts(posts, ["the", "and"], [("suffix", "s", "")])
+    assert [(r.post_id, r.words, r.hashtags) for r in rows.collect()] == [(1, ["cat", "anddog"], ["#", "#Dogs"])]
+    rows.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
