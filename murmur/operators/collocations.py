@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from murmur.functions.windows import sliding_sums
 from murmur.operators.ranking import top_k_within
+from murmur.session import written
 
 # Functions of this module travel with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,7 +69,7 @@ def scored_bigrams(posts: DataFrame, group_cols: list[str], top_n: int = DEFAULT
     back on the group key.  Pairs with a zero denominator are dropped.
     """
     g = list(group_cols) or ["_g"]
-    rows = posts.where(F.size("words") > 0)
+    rows = written(posts.where(F.size("words") > 0), "worded-posts")
     if not group_cols:
         rows = rows.withColumn("_g", F.lit(0))
     totals = rows.groupBy(*g).agg(F.sum(F.size("words")).alias("_n"))
@@ -88,7 +89,7 @@ def windowed_bigrams(tokenised: DataFrame, length: int = 300, slide: int = 30,
     Words and pairs are counted per pane of ``slide`` seconds, and only these
     counts are added up into windows.
     """
-    posts = tokenised.where(F.size("words") > 0).select("ts", "words")
+    posts = written(tokenised.where(F.size("words") > 0).select("ts", "words"), "worded-posts")
     n = F.count(F.lit(1))
 
     def counts(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:

@@ -115,3 +115,21 @@ def test_presence_features(spark):
     assert pairs == {"new york", "york big", "big new", "york city"}
     assert ("q", "bigram", "same same") in feats
     assert not any(p == "r" for p, _, _ in feats)
+
+
+def test_polarity_makes_tokens_once(spark):
+    tokens = F.split("text", " ")
+    assert str(SE.polarity(tokens, LEXICON)).count("split(") == 1
+
+
+def test_collocations_read_posts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(words):
+        read.add(1)
+        return words
+
+    posts = spark.createDataFrame([(["new", "york", "city"],), (["big", "city"],)], "words array<string>")
+    assert CO.scored_bigrams(posts.select(counted.asNondeterministic()("words").alias("words")), []).collect()
+    assert read.value == 2
