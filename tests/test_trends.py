@@ -210,6 +210,18 @@ def test_rising_words_read_posts_once(spark):
     assert read.value == 12
 
 
+def _counted(spark, posts):
+    """Posts that count how often one of them is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(words):
+        read.add(1)
+        return words
+
+    return read, posts.withColumn("words", counted.asNondeterministic()("words"))
+
+
 def test_words_of_a_text_take_one_step(spark, capsys):
     posts = spark.createDataFrame([(1, EPOCH, False, "RT the Cats, cats #Dogs and\ndogs! #Dogs #"), (2, EPOCH, True, "the #a#b")],
                                   "post_id long, ts timestamp, is_retweet boolean, text string")
@@ -217,3 +229,9 @@ def test_words_of_a_text_take_one_step(spark, capsys):
     assert [(r.post_id, r.words, r.hashtags) for r in rows.collect()] == [(1, ["cat", "anddog"], ["#", "#Dogs"])]
     rows.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_rollup_reads_posts_once(spark, four_posts):
+    read, posts = _counted(spark, four_posts)
+    assert TR.word_hashtag_rollup(TR.facts_of(posts)).collect()
+    assert read.value == four_posts.count()
