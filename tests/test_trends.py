@@ -15,6 +15,7 @@ from murmur.functions.lookups import lexicon_from_table, stop_set
 from murmur.functions.text import drop_stop_words
 from murmur.operators import trends as TR
 from murmur.operators.sentiment import polarity
+from murmur.plans import trends
 
 EPOCH = dt.datetime(2024, 1, 1)
 
@@ -235,3 +236,8 @@ def test_rollup_reads_posts_once(spark, four_posts):
     read, posts = _counted(spark, four_posts)
     assert TR.word_hashtag_rollup(TR.facts_of(posts)).collect()
     assert read.value == four_posts.count()
+
+
+def test_top_word_breakdown_cleans_texts_once(spark, tiny_dir, capsys):
+    trends.top_word_breakdown(spark, tiny_dir).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out  # cleaned posts are kept
