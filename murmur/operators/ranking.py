@@ -4,6 +4,9 @@
 Spark inserts a partial WindowGroupLimit before the shuffle, so each map
 task sends at most ``k`` rows per group however hot the group is.
 
+``top_k_counted`` ranks by a count.  It first finds how large a count must be
+to rank at all, so that the many rows with small counts are never sorted.
+
 ``rank_all_within`` numbers every row of every group (1..n, no gaps, ties
 broken by the full sort key).  A window function would sort a whole group in
 one task; instead the rows are range-partitioned on (group, order), sorted,
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.session import checkpoint_dir
+from murmur.session import checkpoint_dir, written
 
 
 def top_k_within(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
@@ -26,6 +29,21 @@ def top_k_within(df: DataFrame, group_cols: list[str], order: list[Column], k: i
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def top_k_counted(counts: DataFrame, group: str, count: str, key: str, k: int) -> DataFrame:
+    """As ``top_k_within`` by descending ``count``, then ``key``.
+
+    The least size of a count goes to every task: one row per group.
+    """
+    counts = written(counts, "counts")
+    size = F.when(F.col(count) > 0, F.floor(F.log2(count) * 8)).otherwise(F.lit(-1))
+    larger = Window.partitionBy(group).orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    least = (counts.groupBy(group, size.alias("_size")).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_better", F.coalesce(F.sum("_n").over(larger), F.lit(0))).where(F.col("_better") < k)
+             .groupBy(group).agg(F.min("_size").alias("_least")))
+    able = counts.join(F.broadcast(least), group).where(size >= F.col("_least")).drop("_least")
+    return top_k_within(able, [group], [F.desc(count), F.asc(key)], k)
+
+
 def rank_all_within(df: DataFrame, group_cols: list[str], order: list[Column],
                     rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row within its group.

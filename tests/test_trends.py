@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from murmur.functions.lookups import lexicon_from_table, stop_set
 from murmur.functions.text import drop_stop_words
 from murmur.operators import trends as TR
+from murmur.operators.ranking import top_k_counted
 from murmur.operators.sentiment import polarity
 from murmur.plans import trends
 
@@ -241,3 +242,12 @@ def test_rollup_reads_posts_once(spark, four_posts):
 def test_top_word_breakdown_cleans_texts_once(spark, tiny_dir, capsys):
     trends.top_word_breakdown(spark, tiny_dir).explain()
     assert "ArrowEvalPython" not in capsys.readouterr().out  # cleaned posts are kept
+
+
+def test_top_counts_with_ties(spark):
+    rng = random.Random(5)
+    rows = [(w, f"k{i}", rng.choice([0, 1, 2, 3, 50, 51, 52, 10**12])) for w in range(20) for i in range(rng.randrange(1, 60))]
+    counts = spark.createDataFrame(rows, "w int, key string, n long")
+    expected = sorted((w, i + 1, -n, key) for w in range(20)
+                      for i, (n, key) in enumerate(sorted((-n, key) for v, key, n in rows if v == w)[:10]))
+    assert sorted((r.w, r["rank"], r.n, r.key) for r in top_k_counted(counts, "w", "n", "key", 10).collect()) == expected
