@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.windows import MICROS, bucket_micros, by_window
+from murmur.functions.windows import MICROS, bucket_micros, pane_sums
 
 
 def batch_watermarks(rows: DataFrame, arrival: str, event: str, delay_seconds: int,
@@ -33,10 +33,11 @@ def watermarked_window_sums(rows: DataFrame, arrival: str, event: str, keys: lis
     """``window_start, *keys, total`` over event-time windows, late rows cut per window."""
     marks = batch_watermarks(rows, arrival, event, delay_seconds, batch_seconds)
     tagged = rows.withColumn("_b", bucket_micros(arrival, batch_seconds)).join(marks, "_b")
-    # A row counts in windows starting after (watermark - length).
-    floor = F.coalesce(F.col("_wm_us") - F.lit(length * MICROS), F.lit(-(2 ** 62)))
-    panes = (tagged.groupBy(bucket_micros(event, slide).alias("_pane"), floor.alias("_floor"), *keys)
-             .agg(F.sum(weight).alias("_w")))
-    spread = by_window(panes, keys, length, slide).where(F.col("_ws") > F.col("_floor"))
-    out = spread.groupBy("_block", "_ws", *keys).agg(F.sum("_w").alias("total"))
-    return out.select(F.timestamp_micros("_ws").alias("window_start"), *keys, "total")
+    # A row counts in windows starting after (watermark - length).  Rows in time count in
+    # all windows of their pane, so they are added up whatever batch they came in.
+    pane, step = bucket_micros(event, slide), slide * MICROS
+    floor = F.col("_wm_us") - F.lit(length * MICROS)
+    earliest = F.greatest(pane - F.lit(length * MICROS - step), floor - F.pmod(floor, F.lit(step)) + F.lit(step))
+    panes = (tagged.groupBy(pane.alias("_pane"), earliest.alias("_earliest"), *keys)
+             .agg(F.sum(weight).alias("total")))
+    return pane_sums(panes, keys, ["total"], length, slide).select(F.timestamp_micros("_ws").alias("window_start"), *keys, "total")

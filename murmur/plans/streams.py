@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from murmur.functions.lookups import lexicon_from_table, phrase_list, singular_rule_list, stop_set
 from murmur.operators import posts as P
 from murmur.operators import trends as TR
-from murmur.operators.ranking import top_k_within
+from murmur.operators.ranking import top_k_counted
 from murmur.operators.watermarks import watermarked_window_sums
-from murmur.session import checkpoint_dir
+from murmur.session import checkpoint_dir, written
 from murmur.sources import log as LOG
 from murmur.sources.tables import Tables, table_path
 from murmur.streaming import jobs as J
@@ -36,26 +36,29 @@ def preview_text_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return TR.trend_posts(P.resolve_retweets(t.statuses), stop_set(t.stop_words),
-                          singular_rule_list(t.singular_rules), ["created_at"])
+    return written(TR.trend_posts(P.resolve_retweets(t.statuses), stop_set(t.stop_words),
+                                  singular_rule_list(t.singular_rules), ["created_at"]), "trend-posts")
+
+
+def _streamed_top_words(posts: DataFrame, delay_seconds: int, k: int) -> DataFrame:
+    sums = watermarked_window_sums(TR.post_word_weights(posts, ["created_at"]), "ts", "created_at", ["word"],
+                                   "n_hashtags", delay_seconds, 900, 15, 5)
+    top = top_k_counted(sums.withColumnRenamed("total", "total_count"), "window_start", "total_count", "word", k)
+    return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word",
+                      "total_count")
 
 
 def stream_top_words(spark: SparkSession, data_dir: str, delay_seconds: int = 600,
                      k: int = 10) -> DataFrame:
     """Top words per 900 s event-time window every 15 s, late facts cut by a watermark."""
-    weights = TR.post_word_weights(_trend_posts(spark, data_dir), ["created_at"])
-    sums = watermarked_window_sums(weights, "ts", "created_at", ["word"], "n_hashtags",
-                                   delay_seconds, 900, 15, 5)
-    top = top_k_within(sums.withColumnRenamed("total", "total_count"), ["window_start"],
-                       [F.desc("total_count"), F.asc("word")], k)
-    return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word",
-                      "total_count")
+    return _streamed_top_words(_trend_posts(spark, data_dir), delay_seconds, k)
 
 
 def trend_corrections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """What late posts change in the top words that the stream gave for each window."""
-    posts = _trend_posts(spark, data_dir).withColumn("ts", F.col("created_at"))
-    return TR.top_word_corrections(stream_top_words(spark, data_dir, k=k), TR.top_words_by_window(posts, k))
+    posts = _trend_posts(spark, data_dir)
+    complete = TR.top_words_by_window(posts.withColumn("ts", F.col("created_at")), k)
+    return TR.top_word_corrections(_streamed_top_words(posts, 600, k), complete)
 
 
 def _folder(spark: SparkSession, name: str) -> str:

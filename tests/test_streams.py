@@ -83,3 +83,10 @@ def test_top_words_stream_writes_closed_windows_once(spark):
     assert len(found) == 120
     assert {row[1:] for row in found} == {(1, "dog", 3), (2, "cat", 2)}
     assert replay() == found
+
+
+def test_late_rows_are_cut_before_windows_are_made(spark, capsys):
+    rows = _rows(spark, 0, FILES[0]).unionByName(_rows(spark, 1, FILES[1])).withColumn("one", F.lit(1))
+    watermarked_window_sums(rows, "ts", "created_at", ["word"], "one", 0, 10, 5, 5).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("explode(sequence(_ws") < plan.index("HashAggregate")  # windows come after the last sum
