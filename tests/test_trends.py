@@ -251,3 +251,12 @@ def test_top_counts_with_ties(spark):
     expected = sorted((w, i + 1, -n, key) for w in range(20)
                       for i, (n, key) in enumerate(sorted((-n, key) for v, key, n in rows if v == w)[:10]))
     assert sorted((r.w, r["rank"], r.n, r.key) for r in top_k_counted(counts, "w", "n", "key", 10).collect()) == expected
+
+
+def test_window_breakdowns_add_up_words_once(spark):
+    posts = _posts(spark, [(i, 15 * i, False, ["a", f"w{i}"], ["#x"]) for i in range(12)])
+    read, counted = _counted(spark, posts)
+    panes = counted.select("ts", F.explode("words").alias("word"), F.lit("#x").alias("hashtag"), "is_retweet",
+                           F.lit(1).cast("long").alias("count"))
+    assert TR.breakdowns_of_panes(panes, 2, 60, 15).collect()
+    assert read.value == 2 * 12  # for the totals and for the detail
