@@ -41,7 +41,10 @@ PERCENT = 80
 COMMON_SHINGLES = 200_000
 
 #: Prefix shingles that one bucket holds on average.
-BUCKET_SHINGLES = 1_000_000
+BUCKET_SHINGLES = 500_000
+
+#: Text bytes whose sets a task holds at once when it also sorts them into prefixes.
+PREFIX_TEXT = 2 << 20
 
 ORDERS = 3
 
@@ -101,7 +104,7 @@ def _shared_prefixes(docs: DataFrame, common: np.ndarray, counts: np.ndarray, bu
     ones need no search for a partner, so they are dealt at random.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=PREFIX_TEXT):
             sets = [s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)]
             if not sets:
                 continue
@@ -143,7 +146,7 @@ def _full_sets(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataF
     """Whole sets and the prefixes under the other orders, of rows (doc_id, text, hub)."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=PREFIX_TEXT):
             sets = shingle_sets(batch.column("text").to_pylist())
             filters = [[(_prefix(s, common, counts, k)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                         for s in sets] for k in range(1, ORDERS)]

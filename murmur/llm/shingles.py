@@ -15,6 +15,9 @@ _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: Letters hashed at once, unless a single word has more; each takes 32 bytes meanwhile.
+_LETTERS = 1 << 18
+
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread 64-bit values evenly; different seeds give unrelated results."""
@@ -34,11 +37,18 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     starts, lengths = change[::2], change[1::2] - change[::2]
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(begins), np.int64)
-    letters = _BYTE[data[inside]]
-    first = np.cumsum(lengths) - lengths
+    data = data[inside]
+    ends = np.cumsum(lengths)
     power = np.cumprod(np.full(int(lengths.max()), _STEP))
-    letters *= power[np.arange(len(letters)) - np.repeat(first, lengths)]
-    return mix(np.add.reduceat(letters, first)), np.searchsorted(starts, begins)
+    hashes = np.empty(len(ends), np.uint64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // _LETTERS)) + 1).tolist(), len(ends)]
+    for a, b in zip(edges, edges[1:]):
+        begin = ends[a] - lengths[a]
+        first = ends[a:b] - lengths[a:b] - begin
+        letters = _BYTE[data[begin:ends[b - 1]]]
+        letters *= power[np.arange(len(letters)) - np.repeat(first, lengths[a:b])]
+        hashes[a:b] = np.add.reduceat(letters, first)
+    return mix(hashes), np.searchsorted(starts, begins)
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
