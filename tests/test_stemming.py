@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from murmur.functions.stemming import singular_stems, singularise, stem_word, stem_words
+from murmur.functions.stemming import singular_stems, singularise, stem_word, stem_words, trend_words
 
 # Published English Snowball (Porter2) outputs.
 KNOWN_STEMS = {
@@ -67,3 +67,14 @@ def test_singular_stems_of_repeated_words(spark):
     df = spark.createDataFrame(rows, "w array<string>").coalesce(1)
     got = [r[0] for r in df.select(singular_stems(F.col("w"), RULES, 3)).collect()]
     assert got == [["box", "citi", "box"], [], None, ["child", "run"]] * 50
+
+
+def test_trend_words_leave_the_task_distinct_and_without_gaps(spark):
+    """Spark need not filter the lists again, which took longer than making them."""
+    texts = ["Cats and cats, dogs", None, "", "and #tag", "dogs cat and dogs birds"]
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1).select(
+        "id", trend_words(F.col("text"), ["and"], lambda word: word.rstrip("s")).alias("words"))
+    assert {r.id: r.words for r in found.collect()} == {
+        0: ["cat", "dog"], 1: None, 2: [], 3: [], 4: ["dog", "cat", "bird"]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_distinct" not in plan and "filter(" not in plan
