@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions.lookups import Lexicon
-from murmur.functions.windows import MICROS
+from murmur.functions.windows import MICROS, bucket_start
 from murmur.operators import posts as P
 from murmur.operators import sentiment as SE
 from murmur.operators import trends as TR
@@ -26,7 +26,8 @@ from murmur.sources import log as LOG
 from murmur.streaming.jobs import resolved_stream
 
 #: How far behind the latest row a window's last rows may arrive.
-ARRIVAL_DELAY = "10 seconds"
+ARRIVAL_DELAY_SECONDS = 10
+ARRIVAL_DELAY = f"{ARRIVAL_DELAY_SECONDS} seconds"
 
 #: Later than any post.  Windows of this time never close, so last rows appear in no report.
 _END = dt.datetime(9999, 1, 1)
@@ -98,37 +99,41 @@ def start_trend_breakdowns(first: DataFrame, stop: list[str], rules, output: str
     ``first`` streams the folder that ``start_first_arrivals`` writes.  With
     ``as_json`` the breakdowns are JSON documents, which are printed too.
 
-    Facts are counted per 15 s.  Finished counts go to ``<output>/panes``, and the
-    windows that close are added up from there into ``<output>/windows``.  So the
-    state holds the facts of the last seconds only, and none of them once per window.
+    Each batch counts its facts per 15 s into ``<output>/panes``, and the windows that
+    it closes are added up from there into ``<output>/windows``.  ``<output>/times``
+    tells how far time has come.  So the stream keeps no state, and however many
+    posts a batch brings, they are counted as in a table.
     """
     spark = first.sparkSession
-    posts = resolved_stream(first.withWatermark("ingested_at", ARRIVAL_DELAY)).select("post_id", "ts", "is_retweet", "text")
-    keys = ["word", "hashtag", "is_retweet"]
-    panes = (TR.facts_of(TR.trend_posts(posts, stop, rules)).groupBy(F.window("ts", "15 seconds").alias("pane"), *keys)
-             .agg(F.count(F.lit(1)).alias("count")).select(F.col("pane.start").alias("ts"), *keys, "count"))
-    closed = closed_sums(posts, "ts", [], {"count": F.count(F.lit(1))}, 900, 15).select(
-        F.col("window_start").alias("ts"), *[F.lit(None).cast(panes.schema[k].dataType).alias(k) for k in keys], "count")
+    spark.createDataFrame([], "latest timestamp").write.mode("ignore").parquet(f"{output}/times/batch_id=-1")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where("word is not null").write.mode("overwrite").parquet(f"{output}/panes/batch_id={batch_id}")
-        low, high = batch.where("word is null").agg(
-            F.coalesce(F.min(F.unix_micros("ts")), F.lit(0)), F.coalesce(F.max(F.unix_micros("ts")), F.lit(-1))).first()
+        # Posts that a report leaves out still show how far time has come.
+        batch.agg(F.max("ingested_at").alias("latest")).write.mode("overwrite").parquet(f"{output}/times/batch_id={batch_id}")
+        until = F.max(F.unix_micros("latest")) - F.lit(ARRIVAL_DELAY_SECONDS * MICROS)
+        times = spark.read.schema("latest timestamp, batch_id int").parquet(f"{output}/times")
+        before, now = (times.where(F.col("batch_id") < n).agg(F.coalesce(until, F.lit(0))).first()[0]
+                       for n in (batch_id, batch_id + 1))
         at = lambda micros: F.timestamp_micros(F.lit(micros))
-        counts = spark.read.schema(batch.schema).parquet(f"{output}/panes").where(
-            (F.col("ts") >= at(low)) & (F.col("ts") < at(high + 900 * MICROS)))
-        done = TR.breakdowns_of_panes(counts, 10, 900, 15).where(F.col("window_start").between(at(low), at(high)))
+        # Late posts count no more once their 15 s have closed.
+        posts = resolved_stream(batch).where(F.col("ts") >= at(before - before % (15 * MICROS)))
+        facts = TR.facts_of(TR.trend_posts(posts, stop, rules)).withColumn("ts", bucket_start("ts", 15))
+        (facts.groupBy("ts", "word", "hashtag", "is_retweet").agg(F.count(F.lit(1)).alias("count"))
+         .write.mode("overwrite").parquet(f"{output}/panes/batch_id={batch_id}"))
+        # A window closes when time has come to its end.
+        panes = spark.read.schema("ts timestamp, word string, hashtag string, is_retweet boolean, count long").parquet(
+            f"{output}/panes").where((F.col("ts") > at(before - 900 * MICROS)) & (F.col("ts") < at(now)))
+        end = F.unix_micros("window_end")
+        done = TR.breakdowns_of_panes(panes, 10, 900, 15).where((end > before) & (end <= now))
         if as_json:
             done = TR.window_breakdown_json(done)
         done.write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
         if as_json:
             for row in spark.read.parquet(f"{output}/windows/batch_id={batch_id}").orderBy("window_start", "rank").toLocalIterator():
                 print(*row)
-        batch.unpersist()
 
-    return (panes.unionByName(closed).writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    return (first.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
 def start_topic_sentiment(first: DataFrame, phrases: list[tuple[int, list[str]]], lexicon: Lexicon, output: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import time
 
@@ -82,6 +83,24 @@ def test_trend_breakdowns_and_topic_sentiment(spark):
     assert written() == [trends, topics]
 
 
+def test_trend_breakdowns_count_batches_like_tables(spark):
+    """No state holds the posts of a batch; late posts count where their 15 s are still open."""
+    root = tempfile.mkdtemp(prefix="murmur-reports-")
+
+    def replay(*posts):
+        land(spark, f"{root}/in", *posts)
+        R.start_trend_breakdowns(J.read_status_stream(spark, f"{root}/in", "parquet"), [], [], f"{root}/trends",
+                                 f"{root}/trends-state", ONCE).awaitTermination()
+        return {(r.window_start - START).total_seconds(): r.total_count
+                for r in spark.read.parquet(f"{root}/trends/windows").where("word = 'cat'").collect()}
+
+    closed = replay((1, 5, "cat"), (2, 40, "dog"))  # time has come to 30 s
+    assert closed == {-885.0: 1, -870.0: 1}
+    closed = replay((3, 14, "cat"), (4, 31, "cat"), (5, 2000, ""))
+    assert closed == {-885.0: 1, -870.0: 1, **{s: 2 for s in range(-855, 15, 15)}, 15.0: 1, 30.0: 1}
+    assert not os.path.exists(f"{root}/trends-state/state")
+
+
 def test_first_arrivals_and_last_rows(spark):
     """The earliest delivery counts, later ones add nothing, and a last row closes the open windows."""
     root = tempfile.mkdtemp(prefix="murmur-arrivals-")
