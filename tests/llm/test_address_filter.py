@@ -62,3 +62,16 @@ def test_scores_follow_the_smoothing_rule():
         expected = sum(math.log(chance(counts[0], data[i - order:i], data[i]) / chance(counts[1], data[i - order:i], data[i]))
                        for i in range(order, len(data))) / (len(data) - order)
         assert model.scores([t])[0] == pytest.approx(expected)
+
+
+def test_models_of_any_size_give_the_same_scores(spark, monkeypatch):
+    """No stretch is left out when there are more than a task should hold."""
+    rnd = random.Random(3)
+    pages = spark.createDataFrame([(i, f"http://{rnd.choice(['a', 'bé', 'a'])}{rnd.randrange(60)}.{rnd.choice(['org', 'com', 'net'])}/x", 0, "")
+                                   for i in range(400)] + [(400, None, 0, ""), (401, "", 0, "")], PAGES)
+    judged = lambda: address_filter.judge(pages, RULES).orderBy("page_id").collect()
+    whole = judged()
+    monkeypatch.setattr(address_filter, "MODEL_SIZE", 50)
+    in_parts = judged()
+    assert [r[:5] for r in in_parts] == [r[:5] for r in whole] and len(whole) == 402
+    assert [r.score for r in in_parts] == pytest.approx([r.score for r in whole])
