@@ -29,21 +29,42 @@ def top_k_within(df: DataFrame, group_cols: list[str], order: list[Column], k: i
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def _size(count: str) -> Column:
+    """Size of a count: larger counts never have a smaller one, and counts up to 16 have their own."""
+    return F.when(F.col(count) > 0, F.floor(F.log2(count) * 8)).otherwise(F.lit(-1))
+
+
+def _sizes(counts: DataFrame, group: str, count: str) -> DataFrame:
+    """``group, _size, _better``: how many rows of a group have a larger size of ``count``."""
+    larger = Window.partitionBy(group).orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.groupBy(group, _size(count).alias("_size")).agg(F.count(F.lit(1)).alias("_n"))
+            .select(group, "_size", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_better")))
+
+
 def top_k_counted(counts: DataFrame, group: str, count: str, key: str, k: int) -> DataFrame:
     """As ``top_k_within`` by descending ``count``, then ``key``.
 
     The least size of a count goes to every task: one row per group.
     """
     counts = written(counts, "counts")
-    size = F.when(F.col(count) > 0, F.floor(F.log2(count) * 8)).otherwise(F.lit(-1))
-    larger = Window.partitionBy(group).orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
-    least = (counts.groupBy(group, size.alias("_size")).agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_better", F.coalesce(F.sum("_n").over(larger), F.lit(0))).where(F.col("_better") < k)
-             .groupBy(group).agg(F.min("_size").alias("_least")))
-    able = counts.join(F.broadcast(least), group).where(size >= F.col("_least")).drop("_least")
+    least = _sizes(counts, group, count).where(F.col("_better") < k).groupBy(group).agg(F.min("_size").alias("_least"))
+    able = counts.join(F.broadcast(least), group).where(_size(count) >= F.col("_least")).drop("_least")
     return top_k_within(able, [group], [F.desc(count), F.asc(key)], k)
 
 
+def rank_all_counted(counts: DataFrame, group: str, count: str, key: str, rank_col: str = "rank") -> DataFrame:
+    """As ``rank_all_within`` by descending ``count``, then ``key``, for many groups.
+
+    Rows are sorted once, among those of their group with the same size of count.
+    How many have a larger size goes to every task: a few dozen rows per group.
+    """
+    counts = written(counts, "counts")
+    alike = Window.partitionBy(group, "_size").orderBy(F.desc(count), F.asc(key))
+    placed = counts.withColumn("_size", _size(count)).withColumn("_place", F.row_number().over(alike))
+    return placed.join(F.broadcast(_sizes(counts, group, count)), [group, "_size"]).withColumn(
+        rank_col, (F.col("_better") + F.col("_place")).cast("int")).drop("_size", "_place", "_better")
+
+
 def rank_all_within(df: DataFrame, group_cols: list[str], order: list[Column],
                     rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row within its group.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from murmur.functions.lookups import lexicon_from_table, stop_set
 from murmur.functions.text import drop_stop_words
 from murmur.operators import trends as TR
-from murmur.operators.ranking import top_k_counted
+from murmur.operators.ranking import rank_all_counted, top_k_counted
 from murmur.operators.sentiment import polarity
 from murmur.plans import trends
 
@@ -142,6 +142,14 @@ def test_window_counts_match_brute_force(spark):
         assert expect[r.rank - 1].word == r.word
 
 
+def test_all_ranks_by_count(spark):
+    """Ranks of counts equal those of the full order, ties and large counts included."""
+    rows = [(g, f"w{i}", (i * i) % (40 if g else 3) - 1) for g in range(2) for i in range(60)]
+    counts = spark.createDataFrame(rows, "g int, word string, n long")
+    expected = {(g, w, n, 1 + sum((-m, v) < (-n, w) for h, v, m in rows if h == g)) for g, w, n in rows}
+    assert {tuple(r) for r in rank_all_counted(counts, "g", "n", "word").select("g", "word", "n", "rank").collect()} == expected
+
+
 def test_word_lists_may_be_long(spark):
     """60,000 entries work like a few."""
     names = spark.range(60_000).select(F.concat(F.lit("w"), "id").alias("word"))
