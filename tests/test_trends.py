@@ -17,6 +17,7 @@ from murmur.operators import trends as TR
 from murmur.operators.ranking import rank_all_counted, top_k_counted
 from murmur.operators.sentiment import polarity
 from murmur.plans import trends
+from murmur.sources.tables import SCHEMAS
 
 EPOCH = dt.datetime(2024, 1, 1)
 
@@ -142,6 +143,20 @@ def test_window_counts_match_brute_force(spark):
         assert expect[r.rank - 1].word == r.word
 
 
+def test_vocabulary_is_stemmed_once_per_batch(spark, tmp_path):
+    """Stems come with the words of a post, not from a later step over every use of a word."""
+    (spark.createDataFrame([(1, "the cities of cats"), (2, "city boxes #x as")], "status_id long, text string")
+     .select(*[F.col(f.name) if f.name in ("status_id", "text") else F.lit(dt.datetime(2024, 1, 1)).alias(f.name)
+               if f.name in ("created_at", "ingested_at") else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in SCHEMAS["statuses"]]).write.parquet(f"{tmp_path}/statuses.parquet"))
+    for name, rows in (("stop_words", [("the", "english")]), ("singular_rules", [(1, "exact", "citi", "city")])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = trends.vocabulary_singulars(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("citi", "city"), ("cat", "cat"), ("box", "box")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("changed(") == 1
+
+
 def test_all_ranks_by_count(spark):
     """Ranks of counts equal those of the full order, ties and large counts included."""
     rows = [(g, f"w{i}", (i * i) % (40 if g else 3) - 1) for g in range(2) for i in range(60)]
